@@ -19,6 +19,7 @@ from pricetide.plans import requests as rq
 from pricetide.plans import snapshot as snap
 from pricetide.sources.feeds import Feeds
 from pricetide.sources.tables import Tables
+from pricetide.streaming import landing as _landing
 
 DEFAULT_RUN_DATE = "2026-11-25"
 
@@ -226,3 +227,10 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 tenant_daily_summary = reports.tenant_daily_summary
+
+# --- streaming -------------------------------------------------------------------------
+
+stream_dedupe_responses = _landing.stream_dedupe_responses
+stream_price_snapshots = _landing.stream_price_snapshots
+stream_ingest_issues = _landing.stream_ingest_issues
+stream_feed_health = _landing.stream_feed_health
