@@ -35,9 +35,14 @@ def catalog_entries(mapping_items: DataFrame) -> DataFrame:
         "account_id", "run_date", "seq", "pos", "product_id", "offer_id")
 
 
-def account_catalog(mapping_items: DataFrame) -> DataFrame:
-    """First entry per (account, run, product): offer_id, first_seq, first_pos, entries."""
-    items = _by_product(mapping_items.where(F.col("product_id").isNotNull()), PRODUCT_KEY + ["ord", "offer_id"])
+def catalog_groups(mapping_items: DataFrame) -> DataFrame:
+    """First entry per (account, run, product id), the null product id included as its own group.
+
+    The null group carries the first entry without a product id, which
+    withholds the account run; keeping it here lets one aggregation serve both
+    the catalogue and that check.
+    """
+    items = _by_product(mapping_items, PRODUCT_KEY + ["ord", "offer_id"])
     agg = items.groupBy(*PRODUCT_KEY).agg(
         F.min("ord").alias("first_ord"),
         F.min_by("offer_id", "ord").alias("offer_id"),
@@ -47,6 +52,12 @@ def account_catalog(mapping_items: DataFrame) -> DataFrame:
                       order_pos(F.col("first_ord")).alias("first_pos"), "entries", "first_ord")
 
 
+def account_catalog(mapping_items: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """First entry per (account, run, product): offer_id, first_seq, first_pos, entries."""
+    groups = catalog_groups(mapping_items) if groups is None else groups
+    return groups.where(F.col("product_id").isNotNull())
+
+
 def price_offers(offer_items: DataFrame) -> DataFrame:
     """One row per offer of counted price pages (copies removed)."""
     return offer_items.dropDuplicates(["account_id", "run_date", "seq", "pos"]).select(
@@ -55,13 +66,19 @@ def price_offers(offer_items: DataFrame) -> DataFrame:
 
 
 def latest_prices(offer_items: DataFrame) -> DataFrame:
-    """Per product: last non-null price and old price, rate of the last valid offer, offer count."""
-    items = _by_product(offer_items.where("valid"), PRODUCT_KEY + ["ord", "price", "old_price", "vat_rate"])
+    """Per product: last non-null price and old price, rate of the last valid offer, offer count.
+
+    first_unknown_vat is the ordering key of the product's first valid offer
+    with an unknown VAT code (null when none); it withholds the account run.
+    """
+    items = _by_product(offer_items.where("valid"),
+                        PRODUCT_KEY + ["ord", "price", "old_price", "vat_rate", "unknown_vat"])
     return items.groupBy(*PRODUCT_KEY).agg(
         last_set(F.col("price"), F.col("ord")).alias("price"),
         last_set(F.col("old_price"), F.col("ord")).alias("old_price"),
         F.max_by("vat_rate", "ord").alias("vat"),
         F.count(F.lit(1)).alias("offers"),
+        F.min(F.when(F.col("unknown_vat"), F.col("ord"))).alias("first_unknown_vat"),
     )
 
 
@@ -93,25 +110,30 @@ def latest_tariffs(tariff_items: DataFrame) -> DataFrame:
     return items.groupBy(*PRODUCT_KEY, "offer_id").agg(*aggs)
 
 
-def rejected_account_runs(mapping_items: DataFrame, offer_items: DataFrame) -> DataFrame:
-    """Account runs whose snapshot is withheld, with the first offending entry.
+def rejected_runs(groups: DataFrame, prices: DataFrame) -> DataFrame:
+    """Withheld account runs from `catalog_groups` and `latest_prices`, with the first offending entry.
 
     'invalid_catalog': a counted catalogue entry without a product id.
     'unknown_vat': a valid offer whose VAT code is not a known one.
     Columns: account_id, run_date, reason, seq, pos.
     """
-    bad_cat = mapping_items.where(F.col("product_id").isNull()).groupBy(*RUN_KEY) \
-        .agg(F.min("ord").alias("ord")).withColumn("reason", F.lit("invalid_catalog"))
-    bad_vat = offer_items.where("unknown_vat").groupBy(*RUN_KEY) \
-        .agg(F.min("ord").alias("ord")).withColumn("reason", F.lit("unknown_vat"))
+    bad_cat = groups.where(F.col("product_id").isNull()) \
+        .select(*RUN_KEY, F.col("first_ord").alias("ord"), F.lit("invalid_catalog").alias("reason"))
+    bad_vat = prices.where(F.col("first_unknown_vat").isNotNull()).groupBy(*RUN_KEY) \
+        .agg(F.min("first_unknown_vat").alias("ord")).withColumn("reason", F.lit("unknown_vat"))
     both = bad_cat.unionByName(bad_vat)
     return both.select(*RUN_KEY, "reason", order_seq(F.col("ord")).alias("seq"),
                        order_pos(F.col("ord")).alias("pos"))
 
 
+def rejected_account_runs(mapping_items: DataFrame, offer_items: DataFrame) -> DataFrame:
+    """Withheld account runs computed from the flattened catalogue and price items."""
+    return rejected_runs(catalog_groups(mapping_items), latest_prices(offer_items))
+
+
 def duplicate_catalog_products(mapping_items: DataFrame) -> DataFrame:
     """Products listed under several entries: the kept shop SKU and how many entries were dropped."""
-    cat = account_catalog(mapping_items).where(F.col("entries") >= 2)
+    cat = account_catalog(mapping_items).where(F.col("entries") >= 2).drop("first_ord")
     entries = mapping_items.where(F.col("product_id").isNotNull()) \
         .dropDuplicates(["account_id", "run_date", "ord"])
     offers = entries.where(F.col("offer_id").isNotNull()).select(*PRODUCT_KEY, "offer_id").distinct() \

@@ -37,12 +37,11 @@ def account_snapshots(feeds: Feeds, chosen: DataFrame) -> DataFrame:
     `chosen` has account_id and campaign_id (one row per account).
     Output columns: the price table columns (account_id first, `date` last).
     """
-    maps, offers = feeds.mappings(), feeds.offers()
-    catalog = enrich.account_catalog(maps).select(*PRODUCT_KEY, "offer_id")
+    catalog = feeds.catalog().select(*PRODUCT_KEY, "offer_id")
     catalog = catalog.join(chosen.select("account_id", "campaign_id"), "account_id")
-    withheld = enrich.rejected_account_runs(maps, offers).select(*RUN_KEY).distinct()
+    withheld = feeds.rejected().select(*RUN_KEY).distinct()
     catalog = catalog.join(withheld, RUN_KEY, "left_anti")
-    prices = enrich.latest_prices(offers).drop("offers")
+    prices = feeds.prices.drop("offers", "first_unknown_vat")
     buybox = enrich.latest_buybox(feeds.buybox())
     tariffs = enrich.latest_tariffs(feeds.tariffs())
     tariffs = tariffs.select(*[F.col(c).alias("t_" + c) for c in PRODUCT_KEY + ["offer_id"]],
@@ -94,12 +93,11 @@ def account_issues(feeds: Feeds, accounts_per_run: DataFrame) -> DataFrame:
         .select("account_id", "run_date", "endpoint", "seq").distinct() \
         .join(accounts_per_run, RUN_KEY, "left_semi") \
         .withColumn("reason", F.lit("failed_response"))
-    maps = feeds.mappings()
-    with_entries = maps.select(*RUN_KEY).distinct()
+    with_entries = feeds.catalog_groups.select(*RUN_KEY).distinct()
     empty = accounts_per_run.join(with_entries, RUN_KEY, "left_anti").select(
         *RUN_KEY, F.lit("empty_catalog").alias("reason"), F.lit("mappings").alias("endpoint"),
         F.lit(None).cast("int").alias("seq"))
-    rej = enrich.rejected_account_runs(maps, feeds.offers()).join(accounts_per_run, RUN_KEY, "left_semi")
+    rej = feeds.rejected().join(accounts_per_run, RUN_KEY, "left_semi")
     rej = rej.select(*RUN_KEY, "reason",
                      F.when(F.col("reason") == "invalid_catalog", F.lit("mappings"))
                      .otherwise(F.lit("offers")).alias("endpoint"), "seq")
@@ -133,7 +131,7 @@ def ingest_issues(spark: SparkSession, base_dir: str, run_date="2026-11-25", sel
 def rejected_account_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Withheld account runs over all landed accounts and dates."""
     feeds = Feeds(Tables(spark, base_dir).responses(endpoints=("mappings", "offers")))
-    return enrich.rejected_account_runs(feeds.mappings(), feeds.offers())
+    return feeds.rejected()
 
 
 __all__ = ["account_snapshots", "account_issues", "as_date", "ingest_issues", "issues_for", "price_history",

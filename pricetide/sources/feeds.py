@@ -131,12 +131,24 @@ def tariff_items(responses: DataFrame) -> DataFrame:
 
 
 class Feeds:
-    """The flattened feeds of one responses DataFrame, sharing one feed-bound plan."""
+    """The flattened feeds of one responses DataFrame and their per-product reductions.
+
+    The reductions are built once per instance, so a snapshot and the issues
+    of the same run share one plan. `persist()` keeps the compact shared
+    tables (page status, catalogue groups, latest prices) for jobs that run
+    several actions over them; lost blocks are recomputed from lineage.
+    """
 
     def __init__(self, responses: DataFrame):
+        from pricetide.operators import enrich
+
         self.responses = responses
         self.status = response_status(responses)
         self.bounds = feed_bounds(self.status)
+        self._enrich = enrich
+        self.catalog_groups = enrich.catalog_groups(self.mappings())
+        self.prices = enrich.latest_prices(self.offers())
+        self._persisted = []
 
     def mappings(self) -> DataFrame:
         return mapping_items(self.responses, self.bounds)
@@ -150,6 +162,27 @@ class Feeds:
     def tariffs(self) -> DataFrame:
         return tariff_items(self.responses)
 
+    def catalog(self) -> DataFrame:
+        return self._enrich.account_catalog(None, self.catalog_groups)
+
+    def rejected(self) -> DataFrame:
+        return self._enrich.rejected_runs(self.catalog_groups, self.prices)
+
+    def persist(self) -> "Feeds":
+        from pyspark import StorageLevel
+
+        for name in ("status", "catalog_groups", "prices"):
+            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+            setattr(self, name, df)
+            self._persisted.append(df)
+        self.bounds = feed_bounds(self.status)
+        return self
+
+    def unpersist(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
+
 
 __all__ = ["FEED_KEY", "RUN_KEY", "Feeds", "buybox_items", "counted_bodies", "mapping_items",
            "offer_items", "tariff_items"]
