@@ -116,7 +116,7 @@ def account_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current price, old price and VAT rate per product after applying valid offers in order."""
-    return enrich.latest_prices(_feeds(spark, base_dir, ("offers",)).offers())
+    return enrich.latest_prices(_feeds(spark, base_dir, ("offers",)).offers()).drop("first_unknown_vat")
 
 
 def latest_buybox(spark: SparkSession, base_dir: str) -> DataFrame:
