@@ -91,12 +91,16 @@ def feed_bounds(status_rows: DataFrame) -> DataFrame:
     Takes rows of `response_status` (copies allowed).
     """
     st = status_rows.where(F.col("endpoint").isin(*PAGED_ENDPOINTS) & (F.col("seq") >= 0))
-    stats = st.groupBy(*FEED_KEY).agg(
-        F.min(F.when(~F.col("ok"), F.col("seq"))).alias("first_failed"),
-        F.min(F.when(F.col("ok") & F.col("next_page_token").isNull(), F.col("seq"))).alias("last_page"),
+    # One row per landed page (copies folded); the three uses below share its shuffle.
+    pages = st.groupBy(*FEED_KEY, "seq").agg(
+        F.max(~F.col("ok")).alias("failed"),
+        F.max(F.col("ok") & F.col("next_page_token").isNull()).alias("last"))
+    stats = pages.groupBy(*FEED_KEY).agg(
+        F.min(F.when(F.col("failed"), F.col("seq"))).alias("first_failed"),
+        F.min(F.when(F.col("last"), F.col("seq"))).alias("last_page"),
         F.min("seq").alias("min_seq"),
     )
-    present = st.select(*FEED_KEY, "seq").distinct()
+    present = pages.select(*FEED_KEY, "seq")
     has_next = present.select(*FEED_KEY, (F.col("seq") - 1).alias("seq"))
     gap_starts = present.join(has_next, FEED_KEY + ["seq"], "left_anti")
     gaps = gap_starts.groupBy(*FEED_KEY).agg((F.min("seq") + 1).alias("gap_at"))
