@@ -202,4 +202,59 @@ history AS (
   LEFT JOIN tariffs t ON t.account_id = c.account_id AND t.run_date = c.run_date AND t.product_id = c.product_id
                      AND t.offer_id = c.offer_id
   WHERE NOT EXISTS (SELECT 1 FROM rejected r WHERE r.account_id = c.account_id AND r.run_date = c.run_date)
+),
+run_dates AS (SELECT DISTINCT run_date FROM responses),
+issues_all AS (
+  SELECT s.account_id, s.run_date, 'failed_response' AS reason, s.endpoint, s.seq FROM sr s
+  WHERE NOT s.ok AND s.endpoint IN ('mappings', 'offers', 'suggestions', 'tariffs')
+    AND s.account_id IN (SELECT account_id FROM chosen)
+  UNION ALL
+  SELECT c.account_id, d.run_date, 'empty_catalog', 'mappings', CAST(NULL AS INTEGER) FROM chosen c, run_dates d
+  WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.account_id = c.account_id AND e.run_date = d.run_date)
+  UNION ALL
+  SELECT r.account_id, r.run_date, r.reason, CASE WHEN r.reason = 'invalid_catalog' THEN 'mappings' ELSE 'offers' END,
+         r.seq
+  FROM rejected r WHERE r.account_id IN (SELECT account_id FROM chosen)
+  UNION ALL
+  SELECT s.account_id, d.run_date, 'incomplete_credentials', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER)
+  FROM survivors s LEFT JOIN creds cr USING (account_id), run_dates d
+  WHERE NOT coalesce(cr.has_token, false) OR cr.campaign_id IS NULL
+),
+chunk_base AS (
+  SELECT c.account_id, c.product_id, c.offer_id,
+         row_number() OVER (PARTITION BY c.account_id ORDER BY c.first_seq, c.first_pos) - 1 AS idx,
+         EXISTS (SELECT 1 FROM rejected r WHERE r.account_id = c.account_id AND r.run_date = c.run_date) AS withheld
+  FROM catalog c WHERE c.run_date = DATE '2026-11-25' AND c.account_id IN (SELECT account_id FROM chosen)
+),
+req_json AS (
+  SELECT request_id, received_at, body,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.client_id') END AS c
+  FROM refresh_requests
+),
+req_conv AS (
+  SELECT *, json_type(c) AS ct,
+    CASE json_type(c)
+      WHEN 'BIGINT' THEN TRY_CAST(c AS BIGINT) WHEN 'UBIGINT' THEN TRY_CAST(c AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(c AS DOUBLE)) AS BIGINT)
+      WHEN 'BOOLEAN' THEN CASE WHEN CAST(c AS BOOLEAN) THEN 1 ELSE 0 END
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_matches(json_extract_string(c, '$'), '^\s*[+-]?[0-9]+\s*$')
+                               THEN TRY_CAST(regexp_replace(json_extract_string(c, '$'), '^\s+|\s+$', '', 'g') AS BIGINT) END
+    END AS one,
+    CASE WHEN json_type(c) = 'ARRAY' THEN list_transform(json_extract(c, '$[*]'), lambda x:
+      CASE json_type(x)
+        WHEN 'BIGINT' THEN TRY_CAST(x AS BIGINT) WHEN 'UBIGINT' THEN TRY_CAST(x AS BIGINT)
+        WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(x AS DOUBLE)) AS BIGINT)
+        WHEN 'BOOLEAN' THEN CASE WHEN CAST(x AS BOOLEAN) THEN 1 ELSE 0 END
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_matches(json_extract_string(x, '$'), '^\s*[+-]?[0-9]+\s*$')
+                                 THEN TRY_CAST(regexp_replace(json_extract_string(x, '$'), '^\s+|\s+$', '', 'g') AS BIGINT) END
+      END) END AS many
+  FROM req_json
+),
+requests_valid AS (
+  SELECT request_id, received_at,
+    CASE WHEN ct = 'VARCHAR' AND json_extract_string(c, '$') = 'all' THEN 'all'
+         WHEN one IS NOT NULL THEN 'tenant'
+         WHEN many IS NOT NULL AND len(list_filter(many, lambda y: y IS NULL)) = 0 THEN 'tenants' END AS kind,
+    one, many
+  FROM req_conv
 )

@@ -1,16 +1 @@
-SELECT * FROM (
-  SELECT s.account_id, s.run_date, 'failed_response' AS reason, s.endpoint, s.seq FROM sr s
-  WHERE NOT s.ok AND s.endpoint IN ('mappings', 'offers', 'suggestions', 'tariffs')
-    AND s.account_id IN (SELECT account_id FROM chosen)
-  UNION ALL
-  SELECT c.account_id, DATE '2026-11-25', 'empty_catalog', 'mappings', CAST(NULL AS INTEGER) FROM chosen c
-  WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.account_id = c.account_id AND e.run_date = DATE '2026-11-25')
-  UNION ALL
-  SELECT r.account_id, r.run_date, r.reason, CASE WHEN r.reason = 'invalid_catalog' THEN 'mappings' ELSE 'offers' END,
-         r.seq
-  FROM rejected r WHERE r.account_id IN (SELECT account_id FROM chosen)
-  UNION ALL
-  SELECT s.account_id, DATE '2026-11-25', 'incomplete_credentials', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER)
-  FROM survivors s LEFT JOIN creds cr USING (account_id)
-  WHERE NOT coalesce(cr.has_token, false) OR cr.campaign_id IS NULL
-) WHERE run_date = DATE '2026-11-25'
+SELECT * FROM issues_all WHERE run_date = DATE '2026-11-25'
