@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Response bodies are kilobytes of JSON each; smaller reader batches keep
+    # the vectorized reader's buffers bounded per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
 }
 
