@@ -18,47 +18,56 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.columns import item_order, vat_code, vat_rate
-from pricetide.operators.responses import (
-    FEED_KEY, feed_bounds, next_page_token, response_cause, response_status,
-)
+from pricetide.operators.responses import FEED_KEY, feed_bounds, next_page_token, response_cause
 
 RUN_KEY = ["account_id", "run_date"]
 
 
-def _parsed(responses: DataFrame, endpoint: str, envelope, result_field: str) -> DataFrame:
+ENVELOPES = {
+    "mappings": (schemas.MAPPINGS_ENVELOPE, "offerMappingEntries"),
+    "offers": (schemas.OFFERS_ENVELOPE, "offers"),
+    "suggestions": (schemas.SUGGESTIONS_ENVELOPE, "offers"),
+    "tariffs": (schemas.TARIFFS_ENVELOPE, "shopSkus"),
+}
+
+
+def parsed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Every landed row of `endpoint` parsed once: key, cause, ok, next_page_token, item list."""
+    envelope, field = ENVELOPES[endpoint]
     env = F.from_json("body", envelope)
     df = responses.where(F.col("endpoint") == endpoint) \
-        .select("account_id", "run_date", "seq", "http_status", "body", env.alias("env"))
-    ok = response_cause(F.col("http_status"), F.col("body"), F.col("env")) == "ok"
-    return df.select(
-        "account_id", "run_date", "seq", ok.alias("ok"),
-        F.col("env")["result"][result_field].alias("items"),
-    )
+        .select("account_id", "endpoint", "run_date", "seq", "http_status", "body", env.alias("env"))
+    cause = response_cause(F.col("http_status"), F.col("body"), F.col("env"))
+    df = df.select("account_id", "endpoint", "run_date", "seq", cause.alias("cause"), F.col("env"))
+    ok = F.col("cause") == "ok"
+    token = next_page_token(ok, F.col("env")) if endpoint in ("mappings", "offers") else F.lit(None).cast("string")
+    return df.select("account_id", "endpoint", "run_date", "seq", "cause", ok.alias("ok"),
+                     token.alias("next_page_token"), F.col("env")["result"][field].alias("items"))
 
 
-def counted_bodies(responses: DataFrame, endpoint: str, envelope, result_field: str,
-                   bounds: DataFrame | None = None) -> DataFrame:
+def counted_bodies(parsed: DataFrame, endpoint: str, bounds: DataFrame | None = None) -> DataFrame:
     """Successful responses of `endpoint` that count, with their parsed item list.
 
-    For paged endpoints `bounds` (from `feed_bounds`) limits the pages; it is
-    computed from `responses` when not given.
+    `parsed` comes from `parsed_responses`. For paged endpoints `bounds`
+    (from `feed_bounds`) limits the pages; it is computed from `parsed` when
+    not given.
     """
-    df = _parsed(responses, endpoint, envelope, result_field).where(F.col("ok"))
+    df = parsed.where(F.col("ok"))
     if endpoint in ("mappings", "offers"):
         if bounds is None:
-            bounds = feed_bounds(response_status(responses))
+            bounds = feed_bounds(parsed)
         b = bounds.where(F.col("endpoint") == endpoint).select(*RUN_KEY, "bound")
         df = df.join(b, RUN_KEY).where(F.col("seq") < F.col("bound"))
     return df.select("account_id", "run_date", "seq", "items")
 
 
-def mapping_items(responses: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def mapping_items(parsed: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Catalogue entries of counted pages, copies included.
 
     Columns: account_id, run_date, seq, pos, ord, product_id (null when the
     entry has no mapping or marketSku), offer_id (shopSku as sent).
     """
-    pages = counted_bodies(responses, "mappings", schemas.MAPPINGS_ENVELOPE, "offerMappingEntries", bounds)
+    pages = counted_bodies(parsed, "mappings", bounds)
     e = pages.select("account_id", "run_date", "seq", F.posexplode("items").alias("pos", "e"))
     return e.select(
         "account_id", "run_date", "seq", "pos",
@@ -68,7 +77,7 @@ def mapping_items(responses: DataFrame, bounds: DataFrame | None = None) -> Data
     )
 
 
-def offer_items(responses: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def offer_items(parsed: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Price offers of counted pages, copies included.
 
     valid: marketSku non-null and non-zero and `price` an object with at least
@@ -76,7 +85,7 @@ def offer_items(responses: DataFrame, bounds: DataFrame | None = None) -> DataFr
     offer is not valid or its code is unknown; unknown_vat flags a valid offer
     whose code is present but not a known one.
     """
-    pages = counted_bodies(responses, "offers", schemas.OFFERS_ENVELOPE, "offers", bounds)
+    pages = counted_bodies(parsed, "offers", bounds)
     o = pages.select("account_id", "run_date", "seq", F.posexplode("items").alias("pos", "o"))
     sku = F.col("o.marketSku")
     price = F.col("o.price")
@@ -95,9 +104,9 @@ def offer_items(responses: DataFrame, bounds: DataFrame | None = None) -> DataFr
     )
 
 
-def buybox_items(responses: DataFrame) -> DataFrame:
+def buybox_items(parsed: DataFrame) -> DataFrame:
     """Priced BUYBOX suggestions (exact case) of successful batches, copies included."""
-    pages = counted_bodies(responses, "suggestions", schemas.SUGGESTIONS_ENVELOPE, "offers")
+    pages = counted_bodies(parsed, "suggestions")
     o = pages.select("account_id", "run_date", "seq", F.posexplode("items").alias("pos", "o")) \
         .where((F.col("o.marketSku") != 0) & (F.size("o.priceSuggestion") > 0))
     s = o.select("account_id", "run_date", "seq", "pos", F.col("o.marketSku").alias("product_id"),
@@ -110,13 +119,13 @@ def buybox_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def tariff_items(responses: DataFrame) -> DataFrame:
+def tariff_items(parsed: DataFrame) -> DataFrame:
     """Tariffs of valid shop-SKU entries of successful batches, copies included.
 
     An entry is valid with a non-empty shopSku, a non-null non-zero marketSku
     and a non-empty tariff list. Every tariff type is kept.
     """
-    pages = counted_bodies(responses, "tariffs", schemas.TARIFFS_ENVELOPE, "shopSkus")
+    pages = counted_bodies(parsed, "tariffs")
     o = pages.select("account_id", "run_date", "seq", F.posexplode("items").alias("pos", "o")) \
         .where((F.length("o.shopSku") > 0) & (F.col("o.marketSku") != 0) & (F.size("o.tariffs") > 0))
     t = o.select("account_id", "run_date", "seq", "pos",
@@ -133,34 +142,45 @@ def tariff_items(responses: DataFrame) -> DataFrame:
 class Feeds:
     """The flattened feeds of one responses DataFrame and their per-product reductions.
 
-    The reductions are built once per instance, so a snapshot and the issues
-    of the same run share one plan. `persist()` keeps the compact shared
-    tables (page status, catalogue groups, latest prices) for jobs that run
-    several actions over them; lost blocks are recomputed from lineage.
+    Each endpoint's bodies are parsed by one expression; page status, feed
+    bounds and items all derive from it, and the reductions are built once per
+    instance so a snapshot and the issues of the same run share one plan.
+    `persist()` keeps the parsed pages and the compact reductions for jobs that
+    run several actions (the price table write, then the issues write): every
+    body is then parsed once. Lost blocks are recomputed from lineage.
     """
 
     def __init__(self, responses: DataFrame):
         from pricetide.operators import enrich
 
         self.responses = responses
-        self.status = response_status(responses)
-        self.bounds = feed_bounds(self.status)
         self._enrich = enrich
-        self.catalog_groups = enrich.catalog_groups(self.mappings())
-        self.prices = enrich.latest_prices(self.offers())
+        self.parsed = {ep: parsed_responses(responses, ep) for ep in ENVELOPES}
         self._persisted = []
+        self._build()
+
+    def _build(self) -> None:
+        parts = [p.select("account_id", "endpoint", "run_date", "seq", "cause", "ok", "next_page_token")
+                 for p in self.parsed.values()]
+        status = parts[0]
+        for p in parts[1:]:
+            status = status.unionByName(p)
+        self.status = status
+        self.bounds = feed_bounds(status.where(F.col("endpoint").isin("mappings", "offers")))
+        self.catalog_groups = self._enrich.catalog_groups(self.mappings())
+        self.prices = self._enrich.latest_prices(self.offers())
 
     def mappings(self) -> DataFrame:
-        return mapping_items(self.responses, self.bounds)
+        return mapping_items(self.parsed["mappings"], self.bounds)
 
     def offers(self) -> DataFrame:
-        return offer_items(self.responses, self.bounds)
+        return offer_items(self.parsed["offers"], self.bounds)
 
     def buybox(self) -> DataFrame:
-        return buybox_items(self.responses)
+        return buybox_items(self.parsed["suggestions"])
 
     def tariffs(self) -> DataFrame:
-        return tariff_items(self.responses)
+        return tariff_items(self.parsed["tariffs"])
 
     def catalog(self) -> DataFrame:
         return self._enrich.account_catalog(None, self.catalog_groups)
@@ -171,11 +191,15 @@ class Feeds:
     def persist(self) -> "Feeds":
         from pyspark import StorageLevel
 
-        for name in ("status", "catalog_groups", "prices"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        level = StorageLevel.MEMORY_AND_DISK
+        for ep in list(self.parsed):
+            self.parsed[ep] = self.parsed[ep].persist(level)
+            self._persisted.append(self.parsed[ep])
+        self._build()
+        for name in ("catalog_groups", "prices"):
+            df = getattr(self, name).persist(level)
             setattr(self, name, df)
             self._persisted.append(df)
-        self.bounds = feed_bounds(self.status)
         return self
 
     def unpersist(self) -> None:
@@ -184,5 +208,5 @@ class Feeds:
         self._persisted = []
 
 
-__all__ = ["FEED_KEY", "RUN_KEY", "Feeds", "buybox_items", "counted_bodies", "mapping_items",
-           "offer_items", "tariff_items"]
+__all__ = ["ENVELOPES", "FEED_KEY", "RUN_KEY", "Feeds", "buybox_items", "counted_bodies", "mapping_items",
+           "offer_items", "parsed_responses", "tariff_items"]
