@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.columns import item_order, vat_code, vat_rate
-from pricetide.operators.responses import FEED_KEY, feed_bounds, next_page_token, response_cause
+from pricetide.operators.responses import (
+    FEED_KEY, feed_bounds, next_page_token, response_cause, response_status,
+)
 
 RUN_KEY = ["account_id", "run_date"]
 
@@ -142,12 +144,13 @@ def tariff_items(parsed: DataFrame) -> DataFrame:
 class Feeds:
     """The flattened feeds of one responses DataFrame and their per-product reductions.
 
-    Each endpoint's bodies are parsed by one expression; page status, feed
-    bounds and items all derive from it, and the reductions are built once per
-    instance so a snapshot and the issues of the same run share one plan.
-    `persist()` keeps the parsed pages and the compact reductions for jobs that
-    run several actions (the price table write, then the issues write): every
-    body is then parsed once. Lost blocks are recomputed from lineage.
+    Items come from one parse per endpoint; page status (for the feed bounds
+    and the issues) comes from a light envelope-only parse. The reductions are
+    built once per instance so a snapshot and the issues of the same run share
+    one plan. `persist()` keeps the parsed pages and the compact reductions for
+    jobs that run several actions (the price table write, then the issues
+    write); page status is then taken from the kept parse, so every body is
+    parsed once. Lost blocks are recomputed from lineage.
     """
 
     def __init__(self, responses: DataFrame):
@@ -159,12 +162,18 @@ class Feeds:
         self._persisted = []
         self._build()
 
-    def _build(self) -> None:
-        parts = [p.select("account_id", "endpoint", "run_date", "seq", "cause", "ok", "next_page_token")
-                 for p in self.parsed.values()]
-        status = parts[0]
-        for p in parts[1:]:
-            status = status.unionByName(p)
+    def _build(self, shared: bool = False) -> None:
+        if shared:
+            parts = [p.select("account_id", "endpoint", "run_date", "seq", "cause", "ok", "next_page_token")
+                     for p in self.parsed.values()]
+            status = parts[0]
+            for p in parts[1:]:
+                status = status.unionByName(p)
+        else:
+            # Without materialized parses, page status comes from a light
+            # envelope-only parse instead of rebuilding every item list.
+            status = response_status(self.responses.where(F.col("endpoint").isin(*ENVELOPES))).select(
+                "account_id", "endpoint", "run_date", "seq", "cause", "ok", "next_page_token")
         self.status = status
         self.bounds = feed_bounds(status.where(F.col("endpoint").isin("mappings", "offers")))
         self.catalog_groups = self._enrich.catalog_groups(self.mappings())
@@ -195,7 +204,7 @@ class Feeds:
         for ep in list(self.parsed):
             self.parsed[ep] = self.parsed[ep].persist(level)
             self._persisted.append(self.parsed[ep])
-        self._build()
+        self._build(shared=True)
         for name in ("catalog_groups", "prices"):
             df = getattr(self, name).persist(level)
             setattr(self, name, df)
