@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import accounts as acc
 from pricetide.operators import enrich
-from pricetide.operators.responses import SNAPSHOT_ENDPOINTS, response_status
+from pricetide.operators.responses import SNAPSHOT_ENDPOINTS
 from pricetide.schemas import ISSUE_COLUMNS, PRICE_COLUMNS
 from pricetide.sources.feeds import Feeds
 from pricetide.sources.tables import Tables
@@ -104,7 +104,7 @@ def account_issues(feeds: Feeds, accounts_per_run: DataFrame) -> DataFrame:
     return st.unionByName(empty).unionByName(rej).select(*ISSUE_COLUMNS)
 
 
-def _dated_accounts(accounts_df: DataFrame, dates: list[dt.date]) -> DataFrame:
+def dated_accounts(accounts_df: DataFrame, dates: list[dt.date]) -> DataFrame:
     """(account_id, run_date) for each account and each of `dates`."""
     arr = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
     return accounts_df.select("account_id", F.explode(arr).alias("run_date"))
@@ -113,8 +113,8 @@ def _dated_accounts(accounts_df: DataFrame, dates: list[dt.date]) -> DataFrame:
 def issues_for(tables: Tables, feeds: Feeds, dates: list[dt.date], selector="all") -> DataFrame:
     """Issues of `selector` for each of `dates`, incomplete credentials included."""
     chosen = acc.resolve_accounts(tables.accounts, tables.attributes, selector).select("account_id")
-    per_run = _dated_accounts(chosen, dates)
-    inc = _dated_accounts(acc.incomplete_credentials(tables.accounts, tables.attributes, selector), dates) \
+    per_run = dated_accounts(chosen, dates)
+    inc = dated_accounts(acc.incomplete_credentials(tables.accounts, tables.attributes, selector), dates) \
         .select(*RUN_KEY, F.lit("incomplete_credentials").alias("reason"),
                 F.lit(None).cast("string").alias("endpoint"), F.lit(None).cast("int").alias("seq"))
     return account_issues(feeds, per_run).unionByName(inc).select(*ISSUE_COLUMNS)
@@ -135,4 +135,4 @@ def rejected_account_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = ["account_snapshots", "account_issues", "as_date", "ingest_issues", "issues_for", "price_history",
-           "price_snapshot", "rejected_account_runs", "response_status", "run_dates"]
+           "price_snapshot", "rejected_account_runs", "run_dates"]
