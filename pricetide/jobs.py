@@ -66,6 +66,12 @@ def ordered_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.ordered_attributes(t.accounts, t.attributes)
 
 
+def shared_campaign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign ids shared by several chosen accounts (they would share price-table partitions)."""
+    t = Tables(spark, base_dir)
+    return acc.shared_campaign_ids(t.accounts, t.attributes)
+
+
 def registry_status_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts skipped only because their status is not exactly 'Active'."""
     return acc.registry_status_audit(Tables(spark, base_dir).accounts)

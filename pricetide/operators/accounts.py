@@ -159,3 +159,18 @@ def registry_status_audit(accounts: DataFrame) -> DataFrame:
     norm = F.lower(F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     return accounts.where(s.isNotNull() & (s != "Active") & (norm == "active")) \
         .select("id", "client_id", "status_1")
+
+
+def shared_campaign_ids(accounts: DataFrame, attrs: DataFrame, selector="all") -> DataFrame:
+    """Campaign ids used by more than one chosen account.
+
+    The price table is partitioned by (date, campaign id); accounts sharing a
+    campaign id share partitions, so a refresh of one of them replaces rows of
+    the other. Columns: campaign_id, accounts, first_account_id, last_account_id.
+    """
+    chosen = resolve_accounts(accounts, attrs, selector)
+    g = chosen.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.min("account_id").alias("first_account_id"),
+        F.max("account_id").alias("last_account_id"))
+    return g.where(F.col("accounts") >= 2)
+

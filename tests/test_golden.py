@@ -86,3 +86,12 @@ def test_repeated_attribute_and_missing_token(spark, tmp_dir):
 def test_copies_do_not_change_results(spark, tmp_dir):
     write_tables(spark, tmp_dir, responses=RESPONSES + RESPONSES[:4])
     assert _snapshot_rows(price_snapshot(spark, tmp_dir, RUN, "all")) == sorted(EXPECTED)
+
+
+def test_shared_campaign_ids(spark, tmp_dir):
+    from golden import ATTRIBUTES
+    from pricetide import jobs
+    attrs = [a for a in ATTRIBUTES if a != (3, 5, "503")] + [(3, 5, "501")]
+    write_tables(spark, tmp_dir, attributes=attrs)
+    got = [tuple(r) for r in jobs.shared_campaign_ids(spark, tmp_dir).collect()]
+    assert got == [("501", 2, 1, 3)]
