@@ -142,8 +142,9 @@ def late_landed_responses(responses: DataFrame) -> DataFrame:
 def feed_health(responses: DataFrame) -> DataFrame:
     """Per (endpoint, run_date): landed rows, distinct responses split by outcome, late ones."""
     st = response_status(responses).withColumn("late", late_flag(F.col("run_date"), F.col("landed_at")))
-    per_key = st.groupBy(*RESPONSE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("cause").alias("cause"), F.max("late").alias("late"))
+    # Copies are identical, so cause and late are constant per key; grouping on
+    # them keeps a hash aggregate (no string aggregation buffer).
+    per_key = st.groupBy(*RESPONSE_KEY, "cause", "late").agg(F.count(F.lit(1)).alias("copies"))
 
     def n(cause):
         return F.count(F.when(F.col("cause") == cause, 1))
