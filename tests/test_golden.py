@@ -95,3 +95,22 @@ def test_shared_campaign_ids(spark, tmp_dir):
     write_tables(spark, tmp_dir, attributes=attrs)
     got = [tuple(r) for r in jobs.shared_campaign_ids(spark, tmp_dir).collect()]
     assert got == [("501", 2, 1, 3)]
+
+
+def test_serve_tenant_request_keeps_account_all_drops(spark, tmp_dir):
+    import datetime as dt
+    import os
+
+    from pricetide import jobs, schemas
+    write_tables(spark, tmp_dir)
+    # made-up request bodies: tenant 20 (accounts 2 and 3), 'all' (accounts 1 and 3), one invalid
+    arrived = dt.datetime(2023, 1, 31, 6, 0, 0)
+    spark.createDataFrame([(1, arrived, '{"client_id": 20}'), (2, arrived, '{"client_id": "all"}'),
+                           (3, arrived, '{"client_id": "ALL"}')], schemas.REFRESH_REQUESTS) \
+        .write.parquet(os.path.join(tmp_dir, "refresh_requests.parquet"))
+    out = os.path.join(tmp_dir, "served")
+    got = {r.request_id: (r.run_date, r.accounts, r.products, r.issues)
+           for r in jobs.serve_refresh_requests(spark, tmp_dir, out).collect()}
+    assert got == {1: (RUN, 2, 0, 2), 2: (RUN, 2, 6, 2)}
+    scope = sorted((r.request_id, r.account_id) for r in jobs.refresh_request_scope(spark, tmp_dir).collect())
+    assert scope == [(1, 2), (1, 3), (2, 1), (2, 3)]
