@@ -9,11 +9,10 @@ a fresh temporary folder, registered as the session's checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; `builder()` applies them and the
 # README lists them for cluster submissions.
@@ -42,27 +41,44 @@ def builder(app_name: str = "pricetide", master: str | None = None, shuffle_part
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables and checkpoints, ready for ``checkpoint()``.
 
-    Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on the
-    SparkContext). Sets a fresh temporary one only for a local-mode session
-    that has none; a cluster session without the setting is an error.
+    Reads ``spark.checkpoint.dir``, or the checkpoint folder already set on the
+    SparkContext. A local-mode session that has neither gets a fresh temporary
+    folder; a cluster session without the setting is an error.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="pricetide-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetide-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder a writing job uses: `out_dir` when given, else a new folder per call."""
+    """Folder a writing job uses: `out_dir` when given, else a new folder per call.
+
+    The session can checkpoint afterwards in either case.
+    """
+    root = checkpoint_root(spark)
     if out_dir:
         return out_dir.rstrip("/")
-    return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage: a lost executor costs a read of the files, not the work
+    that led to them.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
