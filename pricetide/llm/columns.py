@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricetide.session import staged
+
 
 def with_python_columns(df: DataFrame, source: str, added: str, start: Callable[[], Callable[[list], Sequence[list]]],
                         slice_size: int = 4_000_000) -> DataFrame:
@@ -40,3 +44,31 @@ def with_python_columns(df: DataFrame, source: str, added: str, start: Callable[
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return df.select(*dict.fromkeys([*kept, source])).mapInArrow(run, schema)
+
+
+def ranked(df: DataFrame, by: str, largest: int) -> tuple[DataFrame, DataFrame]:
+    """(`df` with `rank`, counts): rows numbered from 0 among those of equal `by`, in the order they lie in.
+
+    `by` holds whole numbers up to `largest`. No value's rows meet in one task:
+    tasks number their own rows, and the counts of earlier tasks are added. The
+    counts have a row per value: `value`, `n`.
+    """
+    def start():
+        task, seen = TaskContext.get().partitionId(), [0] * (largest + 1)
+
+        def number(values):
+            out = []
+            for v in values:
+                out.append(seen[v])
+                seen[v] += 1
+            return [[task] * len(values), out]
+        return number
+
+    numbered = staged(with_python_columns(df, by, "task int, nth long", start), "numbered-rows")
+    by_task = numbered.groupBy("task", F.col(by).alias("value")).agg(F.count("*").alias("n"))
+    before = Window.partitionBy("value").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = staged(by_task.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))), "row-numbers")
+    earlier = starts.select(F.col("task").alias("of_task"), "value", "earlier")
+    out = numbered.join(earlier, (F.col("task") == F.col("of_task")) & (F.col(by) == F.col("value")))
+    return (out.withColumn("rank", F.col("nth") + F.col("earlier")).select(*df.columns, "rank"),
+            starts.groupBy("value").agg(F.sum("n").alias("n")))

@@ -1,0 +1,127 @@
+"""Approximate nearest neighbours along shifted Hilbert curves.
+
+Each curve orders all vectors by the Hilbert position of a random, randomly
+shifted projection. Near vectors are near on most curves, so a query is
+compared with the vectors in its own block of every curve and in the blocks
+beside it. The best of all curves are ranked again by exact cosine.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricetide.llm.columns import ranked, with_python_columns
+from pricetide.llm.hilbert import hilbert_keys
+from pricetide.session import staged
+
+CURVES, DIMENSIONS, BITS, BLOCK = 32, 8, 7, 1024
+
+
+def usable(vector: Column) -> Column:
+    """Whether a vector is not null or zero and all its components are finite numbers."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def curve_keys(vectors: np.ndarray, curves: int) -> np.ndarray:
+    """Hilbert positions of unit vectors: a row per vector, a column per curve."""
+    random, width = np.random.default_rng(11), vectors.shape[1]
+    out = np.empty((len(vectors), curves), dtype=np.int64)
+    dims = min(DIMENSIONS, width)
+    for c in range(curves):
+        axes = np.linalg.qr(random.normal(size=(width, dims)))[0]
+        # Projections of unit vectors mostly lie within four deviations; the shift moves the cells' borders.
+        spread = vectors @ axes * np.sqrt(width) / 8 + 0.5
+        cells = (spread + random.uniform(size=dims)) / 2 * (1 << BITS)
+        out[:, c] = hilbert_keys(np.clip(cells.astype(np.int64), 0, (1 << BITS) - 1), BITS)
+    return out
+
+
+def _on_curves(classes: DataFrame, curves: int) -> DataFrame:
+    """A row per vector and curve: curve, key, node, asks, and the direction in 8-bit steps."""
+    def start():
+        def place(vectors):
+            x = np.array(vectors, dtype=np.float64)
+            x /= np.abs(x).max(axis=1, keepdims=True)
+            codes = np.rint(x * 127).astype(np.int8)
+            return [curve_keys(x / np.linalg.norm(x, axis=1, keepdims=True), curves).tolist(),
+                    [c.tobytes() for c in codes]]
+        return place
+
+    placed = with_python_columns(classes.select("node", "asks", "vector"), "vector", "keys array<long>, code binary", start)
+    return placed.select("node", "asks", "code", F.posexplode("keys").alias("curve", "key"))
+
+
+def _compare(table: pa.Table, keep: int) -> pa.Table:
+    """The best candidates of every query within one block."""
+    asking = np.asarray(table["role"].to_numpy()) == 1
+    nodes = table["node"].to_numpy()
+    code = np.frombuffer(b"".join(table["code"].to_pylist()), dtype=np.int8).reshape(len(nodes), -1).astype(np.float32)
+    code /= np.linalg.norm(code, axis=1, keepdims=True)
+    rows, found = code[~asking], nodes[~asking]
+    queries, candidates, nearness = [], [], []
+    for at in range(0, int(asking.sum()), 256):
+        scores = code[asking][at:at + 256] @ rows.T
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+        queries.append(np.repeat(nodes[asking][at:at + 256], best.shape[1]))
+        candidates.append(found[best].ravel())
+        nearness.append(np.take_along_axis(scores, best, axis=1).ravel())
+    join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, dtype=kind)
+    return pa.table({"query": join(queries, np.int64), "node": join(candidates, np.int64),
+                     "nearness": join(nearness, np.float32)})
+
+
+def nearest(vectors: DataFrame, queries: Column, k: int = 5, curves: int = CURVES, block: int = BLOCK,
+            vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """query_id, rank, vec_id, score: the `k` nearest rows found for every row that `queries` selects.
+
+    Nearness is the cosine in double precision; ties go to the smaller vec_id,
+    and a row never finds its own id. Vectors that are null, zero or not finite,
+    those of another length than most, and rows without vec_id take no part.
+    Equal vectors are searched for once, so a vector that many rows share costs
+    no more than another; its smallest ids answer for it.
+    """
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), queries.alias("asks")) \
+        .where(F.col("id").isNotNull() & usable(F.col("vector")))
+    width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    rows = rows.where(F.size("vector") == (width.width if width else 0)).distinct()
+    first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    least = rows.withColumn("n", first).where(F.col("n") <= k + 1)
+    classes = least.groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")) \
+        .withColumn("node", F.xxhash64("vector", F.col("ids")[0]))
+    asking = rows.where("asks").select(F.col("id").alias("query_id"), "vector")
+    classes = staged(classes.join(asking.select("vector").distinct().withColumn("asks", F.lit(True)), "vector", "left")
+                     .withColumn("asks", F.coalesce("asks", F.lit(False))), "vectors")
+
+    ordered = _on_curves(classes, curves).repartitionByRange("curve", "key", "node") \
+        .sortWithinPartitions("curve", "key", "node")
+    placed = ranked(ordered, "curve", curves)[0].withColumn("block", F.floor(F.col("rank") / block))
+    columns = F.col("curve"), F.col("block"), F.col("node"), F.col("code")
+    beside = placed.where("asks").withColumn("block", F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)])))
+    blocks = placed.select(*columns, F.lit(0).alias("role")).union(beside.select(*columns, F.lit(1)))
+    keep = 2 * (k + 1)
+    pairs = blocks.groupBy("curve", "block").applyInArrow(
+        lambda table: _compare(table, keep), "query long, node long, nearness float")
+    pairs = pairs.groupBy("query", "node").agg(F.max("nearness").alias("nearness"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("nearness"), "node"))
+    pairs = pairs.withColumn("n", best).where(F.col("n") <= 2 * keep).select("query", "node")
+
+    known = classes.select("node", "vector", "ids")
+    pairs = pairs.join(known, "node").join(
+        known.select(F.col("node").alias("query"), F.col("vector").alias("asked")), "query")
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
+                                   F.lit(0.0), lambda s, x: s + x)
+    a, b = F.col("asked"), F.col("vector")
+    pairs = pairs.select("asked", "ids", (dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))).alias("score"))
+    found = asking.join(pairs, asking.vector == pairs.asked).select("query_id", "score", F.explode("ids").alias("vec_id")) \
+        .where("vec_id != query_id")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding among all others."""
+    return nearest(spark.read.parquet(f"{base_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)

@@ -1,0 +1,38 @@
+"""Hilbert curve positions of points on an integer grid, for whole arrays at once."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
+    """Position along the Hilbert curve of each grid cell.
+
+    `cells` has one row per point and one column per dimension, with values
+    from 0 to 2**bits - 1. Dimensions times bits may be 63 at most, so that a
+    key fits a signed 64-bit integer. Neighbouring keys are neighbouring cells.
+    """
+    x = np.asarray(cells, dtype=np.int64).T.copy()
+    dims = len(x)
+    if dims * bits > 63:
+        raise ValueError("dimensions times bits must not exceed 63")
+    # From the coarsest bit down, undo the rotation and reflection of each sub-cube.
+    for level in range(bits - 1, 0, -1):
+        bit, low = 1 << level, (1 << level) - 1
+        for d in range(dims):
+            mirrored = (x[d] & bit) != 0
+            swap = np.where(mirrored, 0, (x[0] ^ x[d]) & low)
+            x[0] ^= np.where(mirrored, low, swap)
+            x[d] ^= swap
+    # Gray-code the coordinates, then interleave their bits.
+    for d in range(1, dims):
+        x[d] ^= x[d - 1]
+    flip = np.zeros_like(x[0])
+    for level in range(bits - 1, 0, -1):
+        flip ^= np.where(x[-1] & (1 << level), (1 << level) - 1, 0)
+    x ^= flip
+    key = np.zeros_like(x[0])
+    for level in range(bits - 1, -1, -1):
+        for d in range(dims):
+            key = (key << 1) | ((x[d] >> level) & 1)
+    return key

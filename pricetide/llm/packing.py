@@ -16,13 +16,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.columns import with_python_columns
+from pricetide.llm.columns import ranked, with_python_columns
 from pricetide.llm.words import byte_level_encoder, tokenizer_path
-from pricetide.session import staged
 
 
 def best_layouts(sizes: np.ndarray, wanted: np.ndarray, capacity: int, rounds: int = 600):
@@ -162,22 +160,6 @@ def packing_plan(counts: np.ndarray, capacity: int, groupings=(16, 48), small: i
     return best.sequences, best.runs
 
 
-def number_by_length(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
-    """`pieces` with `task` and `nth`: its number among the task's pieces of the same length."""
-    def start():
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64).tolist()
-
-        def number(lengths):
-            out = []
-            for n in lengths:
-                out.append(seen[n])
-                seen[n] += 1
-            return [[task] * len(lengths), out]
-        return number
-
-    return with_python_columns(pieces, length, "task int, nth long", start)
-
-
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """`pieces` with `sequence_id` and `offset`: their places in sequences of at most `capacity` tokens.
 
@@ -185,24 +167,17 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     from 1 to `capacity` tokens. An empty table stays empty. Other columns stay.
     """
     spark = pieces.sparkSession
-    numbered = staged(number_by_length(pieces, length, capacity), "numbered-pieces")
-    by_task = numbered.groupBy("task", F.col(length).alias("piece_length")).agg(F.count("*").alias("n"))
-    before = Window.partitionBy("piece_length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = staged(by_task.select("task", "piece_length", "n",
-                                   F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")), "piece-numbers")
+    numbered, sums = ranked(pieces, length, capacity)
     counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in starts.groupBy("piece_length").agg(F.sum("n").alias("n")).collect():  # a row per length at most
-        counts[row.piece_length] = row.n
+    for row in sums.collect():  # a row per length at most
+        counts[row.value] = row.n
     runs = packing_plan(counts, capacity)[1]
     columns = zip(*runs) if runs else [[]] * 6
     plan = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(
         columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
         names=["run_length", "low", "high", "sequence", "each", "place"]))
-    p = numbered.join(starts.drop("n").withColumnRenamed("task", "of_task"),
-                      (F.col("task") == F.col("of_task")) & (F.col(length) == F.col("piece_length")))
-    p = p.withColumn("rank", F.col("nth") + F.col("earlier"))
     # The plan has a few thousand rows whatever the data size, so it goes to every task.
-    p = p.join(F.broadcast(plan), (F.col(length) == F.col("run_length"))
+    p = numbered.join(F.broadcast(plan), (F.col(length) == F.col("run_length"))
                & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     within = F.col("rank") - F.col("low")
     return p.select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")],
