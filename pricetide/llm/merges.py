@@ -75,7 +75,7 @@ class MergeTable:
                 right_used, right = self.rank[right], self.halves[right][0]
             else:
                 break
-        if len(self.compatible) > 1_000_000:
+        if len(self.compatible) > 200_000:
             self.compatible.clear()
         self.compatible[pair] = fits
         return fits
@@ -168,16 +168,21 @@ def encode_texts(df: DataFrame, path: str, text: str = "text", ids: str = "ids")
         merge_encoder(path).encode([t or "" for t in texts])])
 
 
-def decode_ids(df: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """`df` with the vocabulary strings of each row's ids joined by spaces; null or no ids give an empty text."""
-    return with_python_columns(df, ids, f"`{text}` string", lambda: lambda rows: [
-        [decoder_table(path).joined(np.frombuffer(r or b"", dtype="<u4").astype(np.int64)).decode() for r in rows]])
+def decode_ids(df: DataFrame, path: str, ids: str = "ids") -> DataFrame:
+    """`df` with `decoded`, the vocabulary strings of each row's ids, and `decimals`, the ids themselves.
 
+    Both are joined by spaces; null or no ids give empty texts.
+    """
+    def start():
+        strings = decoder_table(path)
+        numbers = decimal_table(len(strings.starts) - 1)
+
+        def decode(rows):
+            arrays = [np.frombuffer(r or b"", dtype="<u4").astype(np.int64) for r in rows]
+            return [[table.joined(a).decode() for a in arrays] for table in (strings, numbers)]
+        return decode
 
-def decimal_ids(df: DataFrame, ids: str = "ids", text: str = "decimals", size: int = 1 << 17) -> DataFrame:
-    """`df` with each row's ids, all below `size`, as decimal numbers joined by spaces."""
-    return with_python_columns(df, ids, f"`{text}` string", lambda: lambda rows: [
-        [decimal_table(size).joined(np.frombuffer(r or b"", dtype="<u4").astype(np.int64)).decode() for r in rows]])
+    return with_python_columns(df, ids, "decoded string, decimals string", start, slice_size=1_000_000)
 
 
 def document_token_digests(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -185,8 +190,7 @@ def document_token_digests(spark: SparkSession, base_dir: str, tokenizer: str |
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     encoded = encode_texts(docs, path).select("doc_id", "ids")
-    decoded = decode_ids(encoded, path).select(
-        "doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
-    return decimal_ids(decoded).select(
+    digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    return decode_ids(encoded, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(F.col("decimals").cast("binary"), 256).alias("ids_sha256"), "decoded_sha256")
+        digest("decimals").alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))

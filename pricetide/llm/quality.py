@@ -41,7 +41,7 @@ class _Terms(dict):
         for pattern, by in _RUNS:
             shape = pattern.sub(by, shape)
         term = (xxhash.xxh3_64_intdigest(word.lower()) % WORDS) * SHAPES + xxhash.xxh3_64_intdigest(shape) % SHAPES
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = term
         return term

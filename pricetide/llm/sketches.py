@@ -9,10 +9,10 @@ equal to their similarity, as closely concentrated as with independent hashes.
 
 Bands of bins make the candidates. Documents with equal shingle sets are
 one node from the start. A node is first compared with one leader, the node it
-shares most bands with; what a comparison links grows into one component, and
-only nodes of one band that are still in different components are compared
-further, until no such pair is left untested. No link can be missed within a
-band, and large groups of copies never expand into all their pairs.
+shares most bands with, and what is linked grows into one component. Bands whose
+nodes are then still in different components are compared in full, in blocks
+that count all common shingles by one matrix product. No link can be missed
+within a band, and large groups of copies never expand into rows of pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +150,57 @@ def merged(labels: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
+def unsettled(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Members of bands that are not yet in one component, with root, the band's size and a random leader."""
+    rooted = members.join(labels, "node")
+    bands = rooted.groupBy("band", "key").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("members"),
+        F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("leader")).where("x != y")
+    return rooted.join(bands.drop("x", "y"), ["band", "key"])
+
+
+def links_within(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of roots that the exact links between the table's shingle sets connect; a spanning set of them."""
+    roots = table["root"].to_numpy()
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+    sizes = np.array([len(s) for s in sets], dtype=np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1  # only these can lie in an intersection
+    column = (np.cumsum(shared) - 1)[number]
+    owner, column = owner[shared[number]], column[shared[number]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        low, high = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    component, edges = roots.copy(), []
+    for x, y in zip(*np.nonzero(np.triu(linked & (roots[:, None] != roots[None, :])))):
+        if component[x] != component[y]:
+            edges.append((roots[x], roots[y]))
+            component[component == component[y]] = component[x]
+    return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
+
+
+def compared_in_blocks(split: DataFrame, sets: DataFrame, percent: int, block: int = 256) -> DataFrame:
+    """Links (a, b) between roots from comparing all members of every band.
+
+    A band is dealt into blocks of about `block` nodes, and a task gets two
+    blocks, so no task holds a whole large band and no pair becomes a row.
+    """
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = split.select("band", "key", "node", "root", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("band", "key", "node", "root", F.least("own", "other").alias("i"),
+                         F.greatest("own", "other").alias("j")).join(sets, "node")
+    return dealt.groupBy("band", "key", "i", "j").applyInArrow(lambda t: links_within(t, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of the linked documents) and kept, per row of `docs`.
@@ -176,34 +228,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     sets = staged(sets, "shingle-sets")
     labels = staged(nodes.select("node", F.col("node").alias("root")), "labels")
 
-    turn = 0
-    while True:
-        # Bands whose members are not yet in one component.
-        split = members.join(labels, "node")
-        mixed_bands = split.groupBy("band", "key").agg(
-            F.min("root").alias("x"), F.max("root").alias("y"),
-            F.min_by(F.struct("node", "root", "size"), F.xxhash64("node", F.lit(turn))).alias("leader")).where("x != y")
-        split = split.join(mixed_bands.select("band", "key", "leader"), ["band", "key"])
-        if turn < 4:
-            pairs = split.where(F.col("root") != F.col("leader.root")).groupBy(
-                "node" if turn == 0 else "root", "leader").agg(F.count("*").alias("n"), F.first("node").alias("a"))
-            if turn == 0:
-                pairs = pairs.groupBy("node").agg(F.max_by("leader", "n").alias("leader"), F.first("a").alias("a"))
-            pairs = pairs.select("a", F.col("leader.node").alias("b")).distinct()
-        else:
-            other = split.select("band", "key", F.col("node").alias("b"), F.col("root").alias("b_root"),
-                                 F.col("size").alias("b_size"))
-            pairs = split.join(other, ["band", "key"]).where(
-                (F.col("root") < F.col("b_root")) & (F.col("size") * 100 >= F.col("b_size") * percent)
-                & (F.col("b_size") * 100 >= F.col("size") * percent)).select(F.col("node").alias("a"), "b").distinct()
-        pairs = staged(pairs, "pairs")
-        found = similar(pairs, sets, percent)
-        roots = lambda c: labels.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    roots = lambda c: labels.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    for turn in (0, 1):
+        split = unsettled(members, labels, turn)
+        pairs = split.where(F.col("root") != F.col("leader.root")).groupBy("node", F.col("leader.node").alias("b")) \
+            .agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("b", "n").alias("b"))
+        found = similar(staged(pairs.select(F.col("node").alias("a"), "b"), "pairs"), sets, percent)
         labels = merged(labels, found.join(roots("a"), "a").join(roots("b"), "b")
                         .select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-        if turn == 4 or pairs.isEmpty():
-            break
-        turn += 1
+    labels = merged(labels, compared_in_blocks(unsettled(members, labels, turn + 1), sets, percent))
     smallest = labels.groupBy("root").agg(F.min("node").alias("component_id"))
     of_class = classes.select("set_a", "set_b", "node").join(labels.join(smallest, "root"), "node", "left") \
         .select("set_a", "set_b", F.coalesce("component_id", "node").alias("component_id"))

@@ -17,8 +17,8 @@ from collections.abc import Callable
 import numpy as np
 import regex
 
-# Words remembered per Python worker, about 100 MB at most; beyond that the memory starts afresh.
-MEMORY_WORDS = 600_000
+# Words remembered per Python worker, about 60 MB; beyond that the memory starts afresh.
+MEMORY_WORDS = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
