@@ -171,17 +171,21 @@ def links_within(table: pa.Table, percent: int) -> pa.Table:
     owner, column = owner[shared[number]], column[shared[number]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(shared.sum()), 4096):
+    # Nodes of the table's largest component need no comparison with each other.
+    names, inverse, members = np.unique(roots, return_inverse=True, return_counts=True)
+    asking = np.flatnonzero(inverse != np.argmax(members))
+    common = np.zeros((len(asking), len(sets)), dtype=np.float32)
+    for start in range(0, int(shared.sum()) if len(asking) else 0, 4096):
         low, high = np.searchsorted(column, (start, start + 4096))
         holds = np.zeros((len(sets), 4096), dtype=np.float32)
         holds[owner[low:high], column[low:high] - start] = 1
-        common += holds @ holds.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    component, edges = roots.copy(), []
-    for x, y in zip(*np.nonzero(np.triu(linked & (roots[:, None] != roots[None, :])))):
+        common += holds[asking] @ holds.T
+    linked = 100 * common >= percent * (sizes[asking, None] + sizes[None, :] - common)
+    component, edges = inverse.copy(), []
+    for x, y in zip(*np.nonzero(linked & (inverse[asking, None] != inverse[None, :]))):
+        x = asking[x]
         if component[x] != component[y]:
-            edges.append((roots[x], roots[y]))
+            edges.append((names[inverse[x]], names[inverse[y]]))
             component[component == component[y]] = component[x]
     return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
 
