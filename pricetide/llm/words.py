@@ -102,12 +102,11 @@ class WordEncoder:
                 for p in ([part] if part in self.special else word_pieces(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.limit:
-            self.known = {}
+        if len(self.known) > self.limit or not self.known:
+            self.known = dict(self.special)
         split = [self.pieces(t) for t in texts]
         missing = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(missing, self.encode_pieces([p for p in missing]), strict=True))
-        self.known.update(self.special)
+        self.known.update(zip(missing, self.encode_pieces(missing), strict=True))
         find = self.known.__getitem__
         return [b"".join(map(find, pieces)) for pieces in split]
 
