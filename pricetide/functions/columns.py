@@ -6,6 +6,8 @@ stays inside whole-stage code generation; there is no Python UDF.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,37 +17,36 @@ VAT_RATES = {2: 0.1, 5: 0.0, 6: 0.0, 7: 0.2}
 
 MARKET_TZ = "Europe/Moscow"
 
-# Bit layout of the feed ordering key: seq | pos (20 bits) | sub_pos (11 bits).
-# Page and batch sizes of the API (100, 500, 1000 entries, a few tariffs or
-# suggestions per entry) stay far below these limits; larger values fail the
-# job instead of silently misordering.
-_POS_BITS = 20
-_SUB_BITS = 11
+# The feed ordering key is seq * 2^64 + pos * 2^32 + sub_pos, as a decimal: each part
+# may be any non-negative int, and the value still has a fixed width.
+_ORDER = "decimal(38,0)"
+_PART = 1 << 32
 
 
 def item_order(seq: Column, pos: Column, sub_pos: Column | None = None) -> Column:
-    """One long that sorts feed items as (seq, pos, sub_pos).
+    """One number that sorts feed items as (seq, pos, sub_pos).
 
-    A single fixed-width ordering value lets `max_by`/`min_by` run as a hash
+    A fixed-width ordering value lets `max_by`/`min_by` run as a hash
     aggregate; a struct ordering would force a sort aggregate.
     """
-    sub = F.lit(0).cast("long") if sub_pos is None else sub_pos.cast("long")
-    pos_l = pos.cast("long")
-    guard = (pos_l >= (1 << _POS_BITS)) | (sub >= (1 << _SUB_BITS))
-    key = (F.shiftleft(seq.cast("long"), _POS_BITS + _SUB_BITS)
-           + F.shiftleft(pos_l, _SUB_BITS) + sub)
-    return F.when(guard, F.raise_error(F.lit("feed item position exceeds the ordering key range"))
-                  .cast("long")).otherwise(key)
+    part = F.lit(_PART).cast("decimal(10,0)")
+    within = pos.cast("decimal(10,0)") * part + (F.lit(0) if sub_pos is None else sub_pos).cast("decimal(10,0)")
+    return (seq.cast("decimal(10,0)") * part * part + within).cast(_ORDER)
+
+
+def _upper(order: Column) -> Column:
+    # seq and pos side by side in one long.
+    return F.call_function("div", order, F.lit(_PART).cast(_ORDER))
 
 
 def order_seq(order: Column) -> Column:
     """The seq part of an `item_order` key."""
-    return F.shiftright(order, _POS_BITS + _SUB_BITS).cast("int")
+    return F.shiftright(_upper(order), 32).cast("int")
 
 
 def order_pos(order: Column) -> Column:
     """The pos part of an `item_order` key."""
-    return F.shiftright(order, _SUB_BITS).bitwiseAND((1 << _POS_BITS) - 1).cast("int")
+    return _upper(order).bitwiseAND(_PART - 1).cast("int")
 
 
 def last_set(value: Column, order: Column) -> Column:
@@ -99,10 +100,19 @@ def selector_predicate(tenant: Column, selector) -> Column:
     return F.lit(False)
 
 
+def tenants_scope(ids: Column) -> Column:
+    """Short name of a tenant list, given as its sorted distinct ids joined by commas."""
+    return F.concat(F.lit("tenants-"), F.substring(F.sha2(ids, 256), 1, 16))
+
+
 def selector_scope(selector) -> str:
-    """Stable text naming a selector, used to partition per-run outputs."""
+    """Stable short text naming a selector, used to partition per-run outputs.
+
+    Equal sets of tenants have one name, however they are written, and a list
+    of any length fits a folder name.
+    """
     if isinstance(selector, str):
         return selector
-    if isinstance(selector, (list, tuple)):
-        return "tenants=" + ",".join(str(int(x)) for x in selector)
-    return f"tenant={int(selector)}"
+    ids = selector if isinstance(selector, (list, tuple)) else [selector]
+    text = ",".join(map(str, sorted({int(x) for x in ids})))
+    return "tenants-" + hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -25,6 +25,15 @@ BATCH_ENDPOINTS = ("suggestions", "tariffs")
 SNAPSHOT_ENDPOINTS = PAGED_ENDPOINTS + BATCH_ENDPOINTS
 
 
+def whole_json(body: Column) -> Column:
+    """The body as a one-element list, or null unless the whole text is one JSON value.
+
+    Inside brackets, text after the value or a second value is an error too.
+    """
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(parsed) == 1, parsed)
+
+
 def response_cause(http_status: Column, body: Column, env: Column) -> Column:
     """Outcome of one response: ok, transport, http_error, bad_body or error_status.
 
@@ -41,16 +50,18 @@ def response_cause(http_status: Column, body: Column, env: Column) -> Column:
     is_error = F.coalesce(env["status"] == F.lit("ERROR"), F.lit(False))
     return (F.when(http_status.isNull(), F.lit("transport"))
             .when(http_status >= 400, F.lit("http_error"))
-            .when(~has_status, F.lit("bad_body"))
+            .when(whole_json(body).isNull() | ~has_status, F.lit("bad_body"))
             .when(is_error, F.lit("error_status"))
             .when(~has_result, F.lit("bad_body"))
             .otherwise(F.lit("ok")))
 
 
-def next_page_token(ok: Column, env: Column) -> Column:
+def next_page_token(ok: Column, env: Column, body: Column) -> Column:
     """`result.paging.nextPageToken` of a successful page when it is a non-empty string."""
     tok = env["result"]["paging"]["nextPageToken"]
-    return F.when(ok & (F.length(tok) > 0), tok)
+    # The envelope reads numbers as text too; only text that stands in quotes is a token.
+    quoted = F.schema_of_variant(F.try_variant_get(whole_json(body)[0], "$.result.paging.nextPageToken", "variant"))
+    return F.when(ok & (F.length(tok) > 0) & (quoted == "STRING"), tok)
 
 
 def response_status(responses: DataFrame) -> DataFrame:
@@ -66,7 +77,7 @@ def response_status(responses: DataFrame) -> DataFrame:
     return df.select(
         *RESPONSE_KEY, "http_status", "cause", "ok",
         F.col("env.status").alias("status"),
-        next_page_token(F.col("ok"), F.col("env")).alias("next_page_token"),
+        next_page_token(F.col("ok"), F.col("env"), F.col("body")).alias("next_page_token"),
         "fetched_at", "landed_at")
 
 

@@ -100,25 +100,16 @@ def catalog_churn(history: DataFrame) -> DataFrame:
                       F.coalesce("removed", F.lit(0)).cast("long").alias("removed"))
 
 
-def approx_distinct_products_by_tenant(history: DataFrame, accounts: DataFrame,
-                                       rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per tenant and date: estimated distinct market SKUs (HyperLogLog++).
+def approx_distinct_products_by_tenant(history: DataFrame, accounts: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Per tenant and date: estimated distinct market SKUs.
 
-    Groups whose estimate is below `exact_below` are recounted exactly; this
-    touches only small groups and makes counts under 100 exact.
+    A theta sketch holds up to 2^`log_entries` hashed values, so groups below
+    that size are counted exactly and larger ones to within about 1 %.
     """
     h = history.join(accounts.select(F.col("id").alias("account_id"), F.col("client_id").alias("tenant_id")),
                      "account_id", "left")
-    est = h.groupBy("tenant_id", "date").agg(F.approx_count_distinct("product_id", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("tenant_id", "date")
-    key = [F.col("tenant_id").eqNullSafe(F.col("s_tenant")), F.col("date") == F.col("s_date")]
-    exact = h.join(small.select(F.col("tenant_id").alias("s_tenant"), F.col("date").alias("s_date")), key, "left_semi") \
-        .select("tenant_id", "date", "product_id").distinct() \
-        .groupBy("tenant_id", "date").agg(F.count(F.lit(1)).alias("exact"))
-    ekey = [F.col("tenant_id").eqNullSafe(F.col("e_tenant")), F.col("date") == F.col("e_date")]
-    exact = exact.select(F.col("tenant_id").alias("e_tenant"), F.col("date").alias("e_date"), "exact")
-    out = est.join(exact, ekey[0] & ekey[1], "left")
-    return out.select("tenant_id", "date", F.coalesce("exact", "approx").cast("long").alias("approx_products"))
+    sketch = F.theta_sketch_agg("product_id", log_entries)
+    return h.groupBy("tenant_id", "date").agg(F.theta_sketch_estimate(sketch).cast("long").alias("approx_products"))
 
 
 def approx_price_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:

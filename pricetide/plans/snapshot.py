@@ -61,11 +61,17 @@ def account_snapshots(feeds: Feeds, chosen: DataFrame) -> DataFrame:
     ).select(*PRICE_COLUMNS)
 
 
+def responses_of(tables: Tables, chosen: DataFrame, **filters) -> DataFrame:
+    """Responses of the chosen accounts; the others are dropped before any body is parsed."""
+    responses = tables.responses(endpoints=SNAPSHOT_ENDPOINTS, **filters)
+    return responses.join(chosen.select("account_id"), "account_id", "left_semi")
+
+
 def price_snapshot(spark: SparkSession, base_dir: str, run_date="2026-11-25", selector="all") -> DataFrame:
     """Price table rows of one run date for the accounts `selector` chooses."""
     t = Tables(spark, base_dir)
     chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
-    feeds = Feeds(t.responses(run_date=as_date(run_date), endpoints=SNAPSHOT_ENDPOINTS))
+    feeds = Feeds(responses_of(t, chosen, run_date=as_date(run_date)))
     return account_snapshots(feeds, chosen)
 
 
@@ -73,7 +79,7 @@ def price_history(spark: SparkSession, base_dir: str, selector="all") -> DataFra
     """Price table rows of every run date in the responses (selector 'all' by default)."""
     t = Tables(spark, base_dir)
     chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
-    feeds = Feeds(t.responses(endpoints=SNAPSHOT_ENDPOINTS))
+    feeds = Feeds(responses_of(t, chosen))
     return account_snapshots(feeds, chosen)
 
 
@@ -124,7 +130,8 @@ def ingest_issues(spark: SparkSession, base_dir: str, run_date="2026-11-25", sel
     """Issues of one run: failed responses, empty or invalid catalogues, unknown VAT, incomplete credentials."""
     t = Tables(spark, base_dir)
     d = as_date(run_date)
-    feeds = Feeds(t.responses(run_date=d, endpoints=SNAPSHOT_ENDPOINTS))
+    chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
+    feeds = Feeds(responses_of(t, chosen, run_date=d))
     return issues_for(t, feeds, [d], selector)
 
 

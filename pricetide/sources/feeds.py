@@ -40,9 +40,9 @@ def parsed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     df = responses.where(F.col("endpoint") == endpoint) \
         .select("account_id", "endpoint", "run_date", "seq", "http_status", "body", env.alias("env"))
     cause = response_cause(F.col("http_status"), F.col("body"), F.col("env"))
-    df = df.select("account_id", "endpoint", "run_date", "seq", cause.alias("cause"), F.col("env"))
+    df = df.select("account_id", "endpoint", "run_date", "seq", cause.alias("cause"), F.col("env"), "body")
     ok = F.col("cause") == "ok"
-    token = next_page_token(ok, F.col("env")) if endpoint in ("mappings", "offers") else F.lit(None).cast("string")
+    token = next_page_token(ok, F.col("env"), F.col("body")) if endpoint in ("mappings", "offers") else F.lit(None).cast("string")
     return df.select("account_id", "endpoint", "run_date", "seq", "cause", ok.alias("ok"),
                      token.alias("next_page_token"), F.col("env")["result"][field].alias("items"))
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide import schemas
+from pricetide.session import staged
 
 
 def _dynamic(df: DataFrame, *parts: str):
@@ -36,7 +38,34 @@ def write_price_date(snapshot: DataFrame, path: str, day) -> None:
     campaign whose rows disappear on recomputation loses its old partition too.
     """
     snapshot.where(F.col("date") == F.lit(day)).drop("date").hint("rebalance", "api_id") \
-        .write.mode("overwrite").partitionBy("api_id").parquet(f"{path}/date={day.isoformat()}")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("api_id") \
+        .parquet(f"{path}/date={day.isoformat()}")
+
+
+def replace_account_runs(snapshot: DataFrame, path: str, account_runs: DataFrame, days: list) -> None:
+    """Make the table hold exactly `snapshot` for the given (account_id, date) pairs of `days`.
+
+    Rows of other accounts stay, also where they share a campaign id with one
+    of these, and an account without rows now loses those it had.
+    """
+    spark = snapshot.sparkSession
+    rows = snapshot.select(*schemas.PRICE_COLUMNS)
+    if (before := if_written(read_price_table, spark, path)) is not None:
+        others = before.where(F.col("date").isin(days)).join(account_runs, ["account_id", "date"], "left_anti")
+        rows = rows.unionByName(others.select(*schemas.PRICE_COLUMNS))
+    rows = staged(rows, "price-rows")  # the table is read above and written below
+    for day in days:
+        write_price_date(rows, path, day)
+
+
+def if_written(read, *args):
+    """`read(*args)`, or None while the table's folder does not exist."""
+    try:
+        return read(*args)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +78,13 @@ def write_issues(issues: DataFrame, path: str) -> None:
     _dynamic(issues.select(*[f.name for f in schemas.ISSUES_TABLE.fields]), "run_date", "scope").parquet(path)
 
 
+def replace_issues(issues: DataFrame, path: str, day, scope: str) -> None:
+    """Replace one run's issues, also with none at all."""
+    columns = [f.name for f in schemas.ISSUES_TABLE.fields if f.name not in ("run_date", "scope")]
+    issues.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .parquet(f"{path}/run_date={day.isoformat()}/scope={scope}")
+
+
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ISSUES_TABLE).parquet(path)
 

@@ -5,16 +5,15 @@ a file stream (files in arrival order). Every job checkpoints its progress in
 `<out>/_checkpoints/<job>`, so a restart resumes after the last committed
 micro-batch and a replayed batch rewrites the same output.
 
-* `stream_dedupe_responses`: deduplicates within an event-time horizon on
-  `landed_at` (state is evicted once the watermark passes) and appends each
-  response once to a file sink partitioned by run date and endpoint.
+* `stream_dedupe_responses`: appends each response once to a table partitioned
+  by run date and endpoint, comparing a micro-batch with the partitions it touches.
 * `stream_price_snapshots` / `stream_ingest_issues`: each micro-batch is landed
   into a table partitioned by (run_date, batch id) and the run dates it touches
   are recomputed from everything landed so far, replacing those dates in the
   output. Late pages therefore re-emit their run's snapshot; copies are
   harmless because the snapshot logic ignores them.
-* `stream_feed_health`: two windowed aggregates per hour of `landed_at`, one
-  over all rows and one over first deliveries; repeats are their difference.
+* `stream_feed_health`: counts per hour of `landed_at`, over all rows and over
+  the deduplicated table; repeats are their difference.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ from pricetide.sources import sinks
 from pricetide.sources.feeds import Feeds
 from pricetide.sources.tables import Tables, table_path
 
-DEDUPE_HORIZON = "30 days"
 LANDED_SCHEMA = T.StructType(schemas.RESPONSES.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -61,17 +59,37 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return q
 
 
+def _land_once(spark: SparkSession, source: str, path: str, checkpoint: str) -> DataFrame:
+    """Append each response of the stream once to the table at `path`, however late a copy comes.
+
+    A micro-batch is compared with what other batches landed for its run dates
+    and endpoints; a replayed batch replaces what it wrote before.
+    """
+    fields = [f.name for f in schemas.RESPONSES.fields]
+
+    def landed():
+        return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+    def on_batch(batch: DataFrame, batch_id: int):
+        parts = batch.select("run_date", "endpoint").distinct().collect()
+        rows = batch.dropDuplicates(RESPONSE_KEY)
+        if (earlier := sinks.if_written(landed)) is not None:
+            touched = F.col("run_date").isin([p.run_date for p in parts]) \
+                & F.col("endpoint").isin([p.endpoint for p in parts]) & (F.col("batch_id") != batch_id)
+            rows = rows.join(earlier.where(touched).select(*RESPONSE_KEY), RESPONSE_KEY, "left_anti")
+        rows.select(*fields, F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "endpoint", "batch_id").parquet(path)
+
+    _run(response_stream(spark, source).writeStream.foreachBatch(on_batch), checkpoint)
+    return landed().select(*fields)
+
+
 def stream_dedupe_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            source: str | None = None, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+                            source: str | None = None) -> DataFrame:
     """Land the response stream into a deduplicated table; returns the table."""
     root = job_dir(spark, "stream_dedupe_responses", out_dir)
-    s = response_stream(spark, source or table_path(base_dir, "responses"))
-    d = s.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(RESPONSE_KEY)
-    w = d.writeStream.format("parquet").outputMode("append").partitionBy("run_date", "endpoint") \
-        .option("path", f"{root}/responses")
-    _run(w, f"{root}/_checkpoints/dedupe")
-    return spark.read.schema(schemas.RESPONSES).parquet(f"{root}/responses") \
-        .select(*[f.name for f in schemas.RESPONSES.fields])
+    return _land_once(spark, source or table_path(base_dir, "responses"), f"{root}/responses",
+                      f"{root}/_checkpoints/dedupe")
 
 
 def _land(batch: DataFrame, batch_id: int, landed: str) -> list:
@@ -135,7 +153,7 @@ def _overwrite_to(path: str):
 
 
 def stream_feed_health(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       source: str | None = None, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+                       source: str | None = None) -> DataFrame:
     """Hourly landed, failed and repeated responses per endpoint from the stream."""
     root = job_dir(spark, "stream_feed_health", out_dir)
     src = source or table_path(base_dir, "responses")
@@ -149,14 +167,9 @@ def stream_feed_health(spark: SparkSession, base_dir: str, out_dir: str | None =
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{root}/counts")),
          f"{root}/_checkpoints/counts")
 
-    firsts = response_stream(spark, src).withWatermark("landed_at", horizon) \
-        .dropDuplicatesWithinWatermark(RESPONSE_KEY).groupBy(hour, "endpoint") \
-        .agg(F.count(F.lit(1)).alias("firsts"))
-    _run(firsts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{root}/firsts")),
-         f"{root}/_checkpoints/firsts")
-
+    firsts = _land_once(spark, src, f"{root}/responses", f"{root}/_checkpoints/firsts")
+    f = firsts.groupBy(hour, "endpoint").agg(F.count(F.lit(1)).alias("firsts"))
     c = spark.read.parquet(f"{root}/counts")
-    f = spark.read.parquet(f"{root}/firsts")
     j = c.join(f, ["w", "endpoint"], "left")
     return j.select("endpoint", F.col("w.start").alias("window_start"), "landed", "failed",
                     (F.col("landed") - F.coalesce(F.col("firsts"), F.lit(0))).alias("repeats"))

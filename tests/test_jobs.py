@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from golden import RUN, write_tables
 from pricetide import jobs
+from pricetide.functions.columns import selector_scope
 from pricetide.plans.refresh import upsert_current_prices
 from pricetide.plans.snapshot import price_history
 from pricetide.sources.sinks import read_issues, read_price_table
@@ -39,7 +40,7 @@ def test_refresh_is_idempotent_and_scoped(spark, tmp_dir):
     assert set(tenant) <= set(table1) or tenant == _rows(jobs.price_snapshot(spark, base, day, 77))
     assert _rows(read_price_table(spark, f"{out}/price_table")) == sorted(set(table1) | set(tenant), key=_key)
     scopes = {r.scope for r in read_issues(spark, f"{out}/issues").collect()}
-    assert scopes <= {"all", "tenant=77"}
+    assert scopes <= {"all", selector_scope(77)}
     for f in os.listdir(f"{out}/price_table"):
         assert f.startswith("date=") or f.startswith("_") or f.startswith(".")
 
