@@ -2,10 +2,10 @@
 
 The catalogue keeps the first entry of each product; every enrichment keeps
 the last value that was set. All reductions are keyed by (account_id,
-run_date, product_id). Items are hash-partitioned on that key once; dropping
-landed copies (a distinct on the item key, a superset of the product key) and
-the reduction then run inside that partitioning, and the joins of the
-reductions to the catalogue reuse it, so each feed is shuffled exactly once.
+run_date, product_id) and combine before the shuffle, so the many entries of a
+placeholder product do not meet in one task. Landed copies of an item are
+identical and cannot change which one is first or last; only the counts take
+distinct ordering keys, and plans that leave the counts out do not pay for them.
 """
 
 from __future__ import annotations
@@ -19,16 +19,6 @@ PRODUCT_KEY = ["account_id", "run_date", "product_id"]
 RUN_KEY = ["account_id", "run_date"]
 
 
-def _by_product(items: DataFrame, columns: list[str]) -> DataFrame:
-    """`columns` of items, hash-partitioned by product key, landed copies removed.
-
-    Copies of an item are identical, so a distinct over its columns (which
-    include the ordering key) removes exactly the copies. The distinct runs in
-    the product partitioning and keeps it for the reduction that follows.
-    """
-    return items.select(*columns).repartition(*PRODUCT_KEY).distinct()
-
-
 def catalog_entries(mapping_items: DataFrame) -> DataFrame:
     """One row per catalogue entry of counted pages (copies removed)."""
     return mapping_items.dropDuplicates(["account_id", "run_date", "seq", "pos"]).select(
@@ -42,11 +32,10 @@ def catalog_groups(mapping_items: DataFrame) -> DataFrame:
     withholds the account run; keeping it here lets one aggregation serve both
     the catalogue and that check.
     """
-    items = _by_product(mapping_items, PRODUCT_KEY + ["ord", "offer_id"])
-    agg = items.groupBy(*PRODUCT_KEY).agg(
+    agg = mapping_items.groupBy(*PRODUCT_KEY).agg(
         F.min("ord").alias("first_ord"),
         F.min_by("offer_id", "ord").alias("offer_id"),
-        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("ord").alias("entries"),
     )
     return agg.select(*PRODUCT_KEY, "offer_id", order_seq(F.col("first_ord")).alias("first_seq"),
                       order_pos(F.col("first_ord")).alias("first_pos"), "entries", "first_ord")
@@ -71,21 +60,18 @@ def latest_prices(offer_items: DataFrame) -> DataFrame:
     first_unknown_vat is the ordering key of the product's first valid offer
     with an unknown VAT code (null when none); it withholds the account run.
     """
-    items = _by_product(offer_items.where("valid"),
-                        PRODUCT_KEY + ["ord", "price", "old_price", "vat_rate", "unknown_vat"])
-    return items.groupBy(*PRODUCT_KEY).agg(
+    return offer_items.where("valid").groupBy(*PRODUCT_KEY).agg(
         last_set(F.col("price"), F.col("ord")).alias("price"),
         last_set(F.col("old_price"), F.col("ord")).alias("old_price"),
         F.max_by("vat_rate", "ord").alias("vat"),
-        F.count(F.lit(1)).alias("offers"),
+        F.count_distinct("ord").alias("offers"),
         F.min(F.when(F.col("unknown_vat"), F.col("ord"))).alias("first_unknown_vat"),
     )
 
 
 def latest_buybox(buybox_items: DataFrame) -> DataFrame:
     """Per product: the price of the last priced BUYBOX suggestion."""
-    items = _by_product(buybox_items, PRODUCT_KEY + ["ord", "recommended_price"])
-    return items.groupBy(*PRODUCT_KEY).agg(F.max_by("recommended_price", "ord").alias("recommended_price"))
+    return buybox_items.groupBy(*PRODUCT_KEY).agg(F.max_by("recommended_price", "ord").alias("recommended_price"))
 
 
 # Tariff types copied into the price table and the measure taken from each.
@@ -97,17 +83,11 @@ TARIFF_MEASURES = [
 
 
 def latest_tariffs(tariff_items: DataFrame) -> DataFrame:
-    """Per (product, shop SKU): the last non-null measure of each of the three tariff types.
-
-    Partitioned by the product key only, so the join to the catalogue (on the
-    product key plus the shop SKU) needs no further shuffle.
-    """
+    """Per (product, shop SKU): the last non-null measure of each of the three tariff types."""
     types = [t for t, _, _ in TARIFF_MEASURES]
-    items = _by_product(tariff_items.where(F.col("type").isin(*types)),
-                        PRODUCT_KEY + ["offer_id", "ord", "type", "percent", "amount"])
     aggs = [last_set(F.when(F.col("type") == t, F.col(m)), F.col("ord")).alias(out)
             for t, m, out in TARIFF_MEASURES]
-    return items.groupBy(*PRODUCT_KEY, "offer_id").agg(*aggs)
+    return tariff_items.where(F.col("type").isin(*types)).groupBy(*PRODUCT_KEY, "offer_id").agg(*aggs)
 
 
 def rejected_runs(groups: DataFrame, prices: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def counted_bodies(parsed: DataFrame, endpoint: str, bounds: DataFrame | None =
         if bounds is None:
             bounds = feed_bounds(parsed)
         b = bounds.where(F.col("endpoint") == endpoint).select(*RUN_KEY, "bound")
-        df = df.join(b, RUN_KEY).where(F.col("seq") < F.col("bound"))
+        # Only page keys meet the bounds by account; the item lists are dealt by page.
+        counted = parsed.select(*RUN_KEY, "seq").join(b, RUN_KEY).where(F.col("seq") < F.col("bound"))
+        df = df.join(counted.drop("bound"), [*RUN_KEY, "seq"], "left_semi")
     return df.select("account_id", "run_date", "seq", "items")
 
 
