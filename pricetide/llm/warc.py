@@ -135,22 +135,34 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, segment_byte
     return staged(rows.mapInArrow(write, "path string"), "warc-list")
 
 
+def members(data: bytes) -> Iterator[bytes]:
+    """The text of every compressed member of a file; text that is not compressed comes as it is."""
+    view, at, step = memoryview(data), 0, 16_384
+    while at < len(view):
+        if view[at:at + 2] != b"\x1f\x8b":
+            yield bytes(view[at:])
+            return
+        # In small steps, since what follows a member's end is copied.
+        unpacker, parts = zlib.decompressobj(31), []
+        while at < len(view) and not unpacker.eof:
+            parts.append(unpacker.decompress(view[at:at + step]))
+            at = min(at + step, len(view))
+        at -= len(unpacker.unused_data)
+        yield b"".join(parts)
+
+
 def records_of(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """(header fields, block) of every record of an archive file, compressed or not."""
-    while data:
-        if data[:2] == b"\x1f\x8b":
-            unpacker = zlib.decompressobj(31)
-            text, data = unpacker.decompress(data), unpacker.unused_data
-        else:
-            text, data = data, b""
-        while text:
-            head_end = text.index(b"\r\n\r\n")
-            fields = headers_of(text[:head_end])
-            end = head_end + 4 + int(fields["content-length"])
+    for text in members(data):
+        at = 0
+        while at < len(text):
+            block = text.index(b"\r\n\r\n", at) + 4
+            fields = headers_of(text[at:block - 4])
+            end = block + int(fields["content-length"])
             if end > len(text):
                 raise ValueError("a record is shorter than it says")
-            yield fields, text[head_end + 4:end]
-            text = text[end + 4:]
+            yield fields, text[block:end]
+            at = end + 4
 
 
 _RECORD = ("record_id string, record_type string, refers_to string, digest string, segment int, total long, "

@@ -192,3 +192,14 @@ def test_pipeline_stages_keep_columns_and_rows(spark, docs):
 def test_digest_helper():
     assert merges.decimal_table(11).joined(np.array([10, 0])) == b"10 0"
     assert warc.unchunked(warc.chunked(b"x" * 20_000)) == b"x" * 20_000
+
+
+def test_records_of_long_archives_compressed_or_not():
+    blocks = [np.random.default_rng(n).bytes(n) for n in (0, 10, 16_384, 100_000)]
+    packed = [warc.record({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:made-up:{len(b)}>"}, b) for b in blocks]
+    plain = b"".join(text for data in packed for text in warc.members(data))
+    for archive in (b"".join(packed), plain):
+        assert [block for _, block in warc.records_of(archive)] == blocks
+    with pytest.raises(ValueError):
+        list(warc.records_of(b"".join(packed)[:-2000]))
+    assert list(warc.records_of(b"")) == []
