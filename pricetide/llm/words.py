@@ -105,7 +105,7 @@ class WordEncoder:
         if len(self.known) > self.limit or not self.known:
             self.known = dict(self.special)
         split = [self.pieces(t) for t in texts]
-        missing = list(set().union(*split) - self.known.keys())
+        missing = list(set().union(*split).difference(self.known))
         self.known.update(zip(missing, self.encode_pieces(missing), strict=True))
         find = self.known.__getitem__
         return [b"".join(map(find, pieces)) for pieces in split]
@@ -115,11 +115,15 @@ class WordEncoder:
 def library_word_encoder(path: str) -> WordEncoder:
     """Encoder for a word-end BPE file through the tokenizers library, one per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Pieces come normalised and split, so only spaces are left to split at.
+    tokenizer.normalizer = None
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     model, special = read_tokenizer(path)
     last = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
     last[[i for t, i in model["vocab"].items() if t.endswith(model["end_of_word_suffix"])]] = True
@@ -127,7 +131,9 @@ def library_word_encoder(path: str) -> WordEncoder:
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         if not pieces:
             return []
-        ids = np.asarray(tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, dtype="<u4")
+        lines = [" ".join(pieces[i:i + 1000]) for i in range(0, len(pieces), 1000)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.asarray(e.ids, dtype="<u4") for e in found])
         cuts = (np.flatnonzero(last[ids]) + 1) * 4  # each piece ends with the one token that closes it
         if len(cuts) != len(pieces):
             return [np.asarray(tokenizer.encode(p, add_special_tokens=False).ids, dtype="<u4").tobytes()
