@@ -5,11 +5,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricetide.llm import curves, huffman, language, merges, notices, packing, quality, rules, sketches, warc
+from pricetide.llm import huffman, language, merges, neighbours, notices, packing, quality, rules, sketches, warc
 from pricetide.llm.words import tokenizer_path
 
 # Invented texts: rare characters, white space runs, special token strings, one long text.
@@ -158,7 +159,7 @@ def test_nearest_equals_brute_force(spark):
     vectors = random.normal(size=(300, 16)).astype(np.float32)
     vectors[10:30] = vectors[9]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
-    found = curves.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0)
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0)
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     got = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
     for q in range(0, 300, 50):
@@ -167,6 +168,25 @@ def test_nearest_equals_brute_force(spark):
         assert [got[q, k] for k in range(1, 6)] == np.lexsort((np.arange(300), -score))[:5].tolist()
 
 
+def neighbours_by_brute_force(vectors, query, k=5):
+    v = vectors.astype(float)
+    score = v @ v[query] / np.linalg.norm(v, axis=1)
+    score[query] = -np.inf
+    return np.lexsort((np.arange(len(v)), -score))[:k].tolist()
+
+
+def found_neighbours(spark, vectors, every):
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    rows = neighbours.nearest(table, F.col("vec_id") % every == 0).orderBy("query_id", "rank").collect()
+    return {q: [r.vec_id for r in rows if r.query_id == q] for q in range(0, len(vectors), every)}
+
+
+def test_no_neighbour_is_lost_in_a_large_table(spark):
+    vectors = np.random.default_rng(4).normal(size=(200_000, 48)).astype(np.float32)
+    for query, ids in found_neighbours(spark, vectors, 10_000).items():
+        assert ids == neighbours_by_brute_force(vectors, query)
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     base = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     scored = quality.document_quality(spark, base).where("held_out").join(
