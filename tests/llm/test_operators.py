@@ -187,6 +187,13 @@ def test_no_neighbour_is_lost_in_a_large_table(spark):
         assert ids == neighbours_by_brute_force(vectors, query)
 
 
+def test_neighbours_among_many_slightly_different_vectors(spark):
+    random = np.random.default_rng(6)
+    vectors = (random.normal(size=32) + 1e-4 * random.normal(size=(3000, 32))).astype(np.float32)
+    for query, ids in found_neighbours(spark, vectors, 300).items():
+        assert ids == neighbours_by_brute_force(vectors, query)
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     base = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     scored = quality.document_quality(spark, base).where("held_out").join(
