@@ -75,34 +75,51 @@ def starts_of(phrase: bytes, words: bytes) -> list[int]:
     return out
 
 
+def _apart(found: list[tuple]) -> list[tuple]:
+    """The matches (start, end, edits, label, text) that describe their places best, without overlaps.
+
+    A notice that holds another one and more than its edits explain goes first;
+    among the others the one with the fewest edits for its length does.
+    """
+    def held(f, g):
+        return g[0] <= f[0] and f[1] <= g[1] and (g[1] - g[0]) - (f[1] - f[0]) > g[2]
+
+    groups, reach = [], 0
+    for f in sorted(found):
+        if f[0] >= reach:
+            groups.append([])
+        groups[-1].append(f)
+        reach = max(reach, f[1])
+    out = []
+    for group in groups:
+        while group:
+            best = min((f for f in group if not any(held(f, g) for g in group)),
+                       key=lambda f: (f[2] / (f[1] - f[0]), f[0] - f[1], f[3]))
+            out.append(best)
+            group = [f for f in group if f[1] <= best[0] or f[0] >= best[1]]
+    return out
+
+
 def fuzzy_spans(words: bytes) -> list[tuple[str, str, int, int, int]]:
     """(label, matched text, first word, number of words, edits) of every notice found, without overlaps."""
-    found = []
+    found = set()
     for notice, edits, parts, matcher, label in _patterns():
-        searched = 0
         windows = set()
         for part, place in parts:
             at = words.find(part)
             while at >= 0:
                 windows.add(max(0, at - place - edits))
                 at = words.find(part, at + 1)
-        for start in sorted(windows):
-            start = max(start, searched)
+        for start in windows:
             m = matcher.search(words, start, min(len(words), start + len(notice) + 3 * edits + 1))
-            if m:
-                text = m[0].strip()
-                whole = words[max(0, m.start() - 1):m.start() + 1].count(b" ") and words[m.end() - 1:m.end() + 1].count(b" ")
-                if whole:
-                    found.append((m.start(), m.end(), sum(m.fuzzy_counts), label, text))
-                    searched = m.end()
-    # Where notices overlap, the one with the fewest edits for its length describes the place.
-    out, taken = [], []
-    for start, end, edits, label, text in sorted(found, key=lambda f: (f[2] / (f[1] - f[0]), f[0] - f[1], f[3])):
-        if all(end <= a or start >= b for a, b in taken):
-            taken.append((start, end))
-            first = words.count(b" ", 0, start + 1) - 1  # one space stands before every word
-            out.append((label, text.decode("utf-8", "replace"), first, text.count(b" ") + 1, edits))
-    return sorted(out, key=lambda s: (s[2], s[0]))
+            if m and words[max(0, m.start() - 1):m.start()] == b" " == words[m.end():m.end() + 1]:
+                found.add((m.start(), m.end(), sum(m.fuzzy_counts), label, m[0]))
+    out, first, counted = [], -1, 0  # one space stands before every word
+    for start, end, edits, label, text in sorted(_apart(list(found))):
+        first += words.count(b" ", counted, start)
+        counted = start
+        out.append((label, text.decode("utf-8", "replace"), first, text.count(b" ") + 1, edits))
+    return out
 
 
 SCAN = ("n_words long, places array<struct<label:string,first:long>>, "

@@ -144,6 +144,16 @@ def test_notices_with_typing_errors(spark):
     assert rows[2].n_words == 0 and not rows[3].spans
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Creative Commons Attribution-Share Alike", [("cc-by-sa", 0, 1)]),
+    ("all rights reserved, Creative Commons Attribution-Non-Commercial", [("all-rights-reserved", 0, 0), ("cc-by-nc", 3, 1)]),
+    ("Creative Commons Attribution", [("cc-by", 0, 0)]),
+])
+def test_longer_notice_wins_over_the_one_it_holds(text, labels):
+    words = b" " + b" ".join(re.findall(rb"[a-z]+", text.lower().encode())) + b" "
+    assert [(label, first, edits) for label, _, first, _, edits in notices.fuzzy_spans(words)] == labels
+
+
 def test_rule_counts_and_cutoffs(spark):
     docs = spark.createDataFrame([(1, "a b c a b c\nx\nx\n \n#$"), (2, None)], "doc_id long, text string")
     row = rules.text_counts(docs).where("doc_id = 1").first()
