@@ -59,7 +59,8 @@ def _patterns() -> list[tuple[str, int, list[tuple[bytes, int]], regex.Pattern,
         edits = len(notice) // CHARACTERS_PER_EDIT
         cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
         parts = [(notice[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
-        matcher = regex.compile(rf"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={edits}}}".encode())
+        # The borders stand outside the edits, so the best match is sought among whole words only.
+        matcher = regex.compile(rf"(?b)(?<= )(?:{regex.escape(notice, literal_spaces=True)}){{e<={edits}}}(?= )".encode())
         out.append((notice, edits, parts, matcher, label))
     return out
 
@@ -112,7 +113,7 @@ def fuzzy_spans(words: bytes) -> list[tuple[str, str, int, int, int]]:
                 at = words.find(part, at + 1)
         for start in windows:
             m = matcher.search(words, start, min(len(words), start + len(notice) + 3 * edits + 1))
-            if m and words[max(0, m.start() - 1):m.start()] == b" " == words[m.end():m.end() + 1]:
+            if m:
                 found.add((m.start(), m.end(), sum(m.fuzzy_counts), label, m[0]))
     out, first, counted = [], -1, 0  # one space stands before every word
     for start, end, edits, label, text in sorted(_apart(list(found))):

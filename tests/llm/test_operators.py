@@ -154,6 +154,11 @@ def test_longer_notice_wins_over_the_one_it_holds(text, labels):
     assert [(label, first, edits) for label, _, first, _, edits in notices.fuzzy_spans(words)] == labels
 
 
+def test_notices_with_extra_letters_at_either_end():
+    assert notices.fuzzy_spans(b" see mozilla public licenses here ") == [("mpl", "mozilla public licenses", 1, 3, 1)]
+    assert notices.fuzzy_spans(b" amozilla public license ") == [("mpl", "amozilla public license", 0, 3, 1)]
+
+
 def test_rule_counts_and_cutoffs(spark):
     docs = spark.createDataFrame([(1, "a b c a b c\nx\nx\n \n#$"), (2, None)], "doc_id long, text string")
     row = rules.text_counts(docs).where("doc_id = 1").first()
