@@ -9,6 +9,9 @@ the whole collection's. All counts are grouped aggregations.
 
 from __future__ import annotations
 
+import functools
+import pkgutil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,36 +42,47 @@ def triples(text: str | None) -> np.ndarray:
     return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(17)).astype(np.int64)
 
 
+@functools.lru_cache(maxsize=1)
+def language_codes() -> dict[str, str]:
+    """Every language code of ISO 639, with the shortest code of the same language."""
+    entries = pkgutil.get_data(__package__, "languages.txt").decode().split()
+    return {code: short or code for code, _, short in (e.partition("=") for e in entries)}
+
+
 def fit_letters(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """(languages, log-probability of every triple in each) from the declared languages of a random sample.
 
-    `texts` has text and declared. Languages are those declared for at least
-    one in a thousand texts, which bounds their number.
+    `texts` has text and declared. Languages are all known codes that are
+    declared, however rarely. What a language's texts leave open is filled in
+    from the triples of all languages: much with few texts, little with many.
     """
-    declared = texts.where("declared IS NOT NULL AND declared != ''")
-    sizes = declared.groupBy("declared").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    shares = {r.declared: r["count"] for r in sizes.where(F.col("count") * 1000 >= total).collect()}
-    languages = sorted(shares)
+    declared = texts.where("declared RLIKE '^[a-z]{2,3}$'")
+    known = language_codes()
+    sizes = {r.declared: r["count"] for r in declared.groupBy("declared").count().collect() if r.declared in known}
+    languages = sorted({known[code] for code in sizes})
     if not languages:
         return [], np.zeros((0, BUCKETS), dtype=np.float32)
-    odds = F.create_map(*[F.lit(x) for name, n in shares.items() for x in (name, min(1.0, per_language / n))])
+    number = {code: languages.index(known[code]) for code in sizes}
+    totals = np.bincount([number[code] for code in sizes], weights=list(sizes.values()))
+    odds = F.create_map(*[F.lit(x) for code in sizes for x in (code, min(1.0, per_language / float(totals[number[code]])))])
     draw = F.pmod(F.xxhash64("text", "declared"), F.lit(1_000_003)) / 1_000_003.0
-    sample = declared.where(F.col("declared").isin(languages)).where(draw < F.element_at(odds, F.col("declared")))
+    sample = declared.where(F.col("declared").isin(list(sizes))).where(draw < F.element_at(odds, F.col("declared")))
 
     def count(batches):
         sums = np.zeros((len(languages), BUCKETS), dtype=np.int64)
         for batch in batches:
             for text, name in zip(batch.column(0), batch.column(1).to_pylist()):
-                sums[languages.index(name)] += np.bincount(triples(text.as_py()), minlength=BUCKETS)
+                sums[number[name]] += np.bincount(triples(text.as_py()), minlength=BUCKETS)
         language, bucket = np.nonzero(sums)
         yield pa.RecordBatch.from_pydict({"language": language.astype(np.int32), "bucket": bucket.astype(np.int32),
                                           "n": sums[language, bucket]})
 
     sums = sample.select("text", "declared").mapInArrow(count, "language int, bucket int, n long") \
         .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    table = np.full((len(languages), BUCKETS), 0.5)
-    table[sums["language"].to_numpy(dtype=int), sums["bucket"].to_numpy(dtype=int)] += sums["n"].to_numpy(dtype=float)
+    table = np.zeros((len(languages), BUCKETS))
+    table[sums["language"].to_numpy(dtype=int), sums["bucket"].to_numpy(dtype=int)] = sums["n"].to_numpy(dtype=float)
+    common = table.sum(axis=0) + 0.5
+    table += (np.count_nonzero(table, axis=1)[:, None] + 1) * (common / common.sum())
     return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -104,18 +118,25 @@ def identify(texts: DataFrame, languages: list[str], letters: np.ndarray) -> Dat
     scored = with_python_columns(texts, "text", "likelihood array<double>", start).drop("text")
     best = F.array_position(F.col("likelihood"), F.array_max("likelihood")).cast("int") - 1
     scored = staged(scored.withColumn("best", best), "text-likelihoods")
-    counts = lambda: F.array(*[F.count_if(F.col("best") == i).cast("double") for i in range(n)])
     known = scored.where("best IS NOT NULL")
-    even = F.array(*[F.lit(-float(np.log(n)))] * n)
-    overall = known.agg(_log_shares(counts(), even).alias("overall"))  # one row
+
+    def counts(name, *key):
+        """Texts of every language per `key`, as a list in column `name`."""
+        found = known.groupBy(*key, "best").agg(F.count("*").cast("double").alias("n")).groupBy(*key).agg(
+            F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("found"))
+        return found.select(*key, F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(
+            F.try_element_at("found", i), F.lit(0.0))).alias(name))
+
+    even = F.array_repeat(F.lit(-float(np.log(n))), n)
+    overall = counts("all_counts").select(_log_shares(F.col("all_counts"), even).alias("overall"))  # one row
     seen = scored.crossJoin(F.broadcast(overall))
 
     # P(suffix's languages) and P(host's languages), each smoothed towards the wider one.
-    suffixes = known.where("suffix IS NOT NULL").groupBy("suffix").agg(counts().alias("suffix_counts"))
-    hosts = known.where("host IS NOT NULL").groupBy("host").agg(counts().alias("host_counts"))
-    marks = known.where("declared IS NOT NULL").groupBy("declared").agg(counts().alias("declared_counts"))
+    suffixes = counts("suffix_counts", "suffix").where("suffix IS NOT NULL")
+    hosts = counts("host_counts", "host").where("host IS NOT NULL")
+    marks = counts("declared_counts", "declared").where("declared IS NOT NULL")
     seen = seen.join(suffixes, "suffix", "left").join(hosts, "host", "left").join(marks, "declared", "left")
-    none = F.array(*[F.lit(0.0)] * n)
+    none = F.array_repeat(F.lit(0.0), n)
     seen = seen.withColumn("by_suffix", _log_shares(F.coalesce("suffix_counts", none), F.col("overall")))
     seen = seen.withColumn("prior", _log_shares(F.coalesce("host_counts", none), F.col("by_suffix")))
     # P(declared | language) differs from P(language | declared) by the language's overall share.
@@ -134,7 +155,7 @@ def identify(texts: DataFrame, languages: list[str], letters: np.ndarray) -> Dat
 
 def document_evidence(docs: DataFrame) -> DataFrame:
     """Documents' texts with their declared language and their source as host; they have no address."""
-    return docs.select("doc_id", "text", F.nullif(F.trim("lang"), F.lit("")).alias("declared"),
+    return docs.select("doc_id", "text", F.nullif(F.lower(F.regexp_extract("lang", r"^\s*([A-Za-z]+)", 1)), F.lit("")).alias("declared"),
                        F.lit(None).cast("string").alias("suffix"), F.col("source").cast("string").alias("host"))
 
 

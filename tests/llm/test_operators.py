@@ -224,6 +224,22 @@ def test_language_without_evidence(docs):
     assert rows[0].language is None and not rows[0].kept and rows[8].language == "en"
 
 
+def test_rarely_declared_languages_are_found(spark):
+    # Invented texts: thousands in two languages, three in Dutch, and one in each of many other codes.
+    english = "the weather was {} and we walked along the river with our friends until evening"
+    french = "le temps était {} et nous avons marché le long de la rivière avec nos amis"
+    dutch = "het weer was {} en wij liepen met onze vrienden langs de rivier tot de avond viel"
+    rows = [(t.format(i), code) for i in range(2500) for t, code in ((english, "en"), (french, "fr-FR"))]
+    rows += [(dutch.format(word), "nl") for word in ("mooi", "koud", "zacht")]
+    rows += [(f"{code}qx {code}zj " * 20, code) for code in sorted(set(language.language_codes().values()))[::400]]
+    table = spark.createDataFrame([(i, t, c, "s") for i, (t, c) in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    texts = language.document_evidence(table)
+    found = language.identify(texts, *language.fit_letters(texts)).where("kept").groupBy("declared", "language").count()
+    counts = {(r.declared, r.language): r["count"] for r in found.collect()}
+    assert counts["nl", "nl"] == 3 and counts["en", "en"] == counts["fr", "fr"] == 2500
+
+
 def test_pipeline_stages_keep_columns_and_rows(spark, docs):
     base = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs.where("doc_id IS NOT NULL"), base)
