@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -72,3 +73,24 @@ def ranked(df: DataFrame, by: str, largest: int) -> tuple[DataFrame, DataFrame]:
     out = numbered.join(earlier, (F.col("task") == F.col("of_task")) & (F.col(by) == F.col("value")))
     return (out.withColumn("rank", F.col("nth") + F.col("earlier")).select(*df.columns, "rank"),
             starts.groupBy("value").agg(F.sum("n").alias("n")))
+
+
+def integer_vectors(df: DataFrame, vector: str, scale: float) -> tuple[DataFrame, int]:
+    """(`df` with `x`, width): the components times `scale`, rounded down to whole numbers.
+
+    Vectors that are null or hold a null or non-finite component are left out,
+    and so are those of another length than most (of equally common lengths,
+    the shorter counts).
+    """
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    rows = df.where(F.coalesce(finite, F.lit(False)))
+    width = F.size(vector)
+    most = rows.groupBy(width.alias("width")).count().orderBy(F.desc("count"), "width").first()
+    whole = F.transform(vector, lambda c: F.floor(c.cast("double") * scale).cast("long"))
+    return rows.where(width == (most.width if most else 0)).withColumn("x", whole), most.width if most else 0
+
+
+def list_matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """A column of lists of equal length as a matrix with a row per list."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
