@@ -55,17 +55,17 @@ def last_set(value: Column, order: Column) -> Column:
 
 
 def vat_code(raw: Column) -> Column:
-    """Integer VAT code from the raw JSON text of `price.vat` (7 and 7.0 alike)."""
+    """Integer VAT code from the raw JSON text of `price.vat` (7 and 7.0 alike); null for anything else."""
     d = raw.try_cast("double")
-    return F.when(d == F.floor(d), d.cast("long")).cast("int")
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
-def vat_rate(raw: Column) -> Column:
-    """Rate of a raw `price.vat` value: absent or null means 0.0, unknown codes null."""
+def vat_rate(code: Column) -> Column:
+    """Rate of an integer VAT code: a null code means 0.0, an unknown one gives null."""
     pairs = []
-    for code, rate in VAT_RATES.items():
-        pairs += [F.lit(code), F.lit(rate)]
-    return F.when(raw.isNull(), F.lit(0.0)).otherwise(F.try_element_at(F.create_map(*pairs), vat_code(raw)))
+    for known, rate in VAT_RATES.items():
+        pairs += [F.lit(known), F.lit(rate)]
+    return F.when(code.isNull(), F.lit(0.0)).otherwise(F.try_element_at(F.create_map(*pairs), code))
 
 
 def local_date(ts: Column, tz: str = MARKET_TZ) -> Column:

@@ -167,6 +167,8 @@ backfill_price_history = rf.backfill_price_history
 export_price_json = rf.export_price_json
 current_prices_upsert = rf.current_prices_upsert
 dedupe_landed_responses = rf.dedupe_landed_responses
+parsed_responses = rf.parsed_responses
+price_table_compaction = rf.price_table_compaction
 
 # --- request planning -----------------------------------------------------------------
 

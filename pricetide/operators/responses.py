@@ -25,22 +25,32 @@ BATCH_ENDPOINTS = ("suggestions", "tariffs")
 SNAPSHOT_ENDPOINTS = PAGED_ENDPOINTS + BATCH_ENDPOINTS
 
 
+# Python's and JavaScript's idea of JSON: text in double quotes only. Keys may repeat; the last one counts.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the body"
+
+
+def envelope(body: Column) -> Column:
+    """Status and paging of a response body, without its items."""
+    return F.from_json(body, schemas.ENVELOPE_STATUS, JSON_OPTIONS)
+
+
 def whole_json(body: Column) -> Column:
-    """The body as a one-element list, or null unless the whole text is one JSON value.
+    """Whether the whole text is one JSON value.
 
-    Inside brackets, text after the value or a second value is an error too.
+    It is read as the first of two list elements, so text after the value, or a
+    second value, is an error too.
     """
-    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(parsed) == 1, parsed)
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (elements[1] == _END), F.lit(False))
 
 
 def response_cause(http_status: Column, body: Column, env: Column) -> Column:
     """Outcome of one response: ok, transport, http_error, bad_body or error_status.
 
-    `env` is `from_json(body, <envelope schema>)`. A field counts as present
-    when it parsed to a value; only when it did not is the body scanned for the
-    key itself (a JSON null value is still a present key), so well-formed
-    bodies are parsed once.
+    `env` is the `envelope` of `body`. A field counts as present when it parsed
+    to a value; only when it did not is the body scanned for the key itself (a
+    JSON null value is still a present key).
     """
     keys = F.json_object_keys(body)
     has_status = F.when(env["status"].isNotNull(), F.lit(True)).otherwise(
@@ -50,18 +60,25 @@ def response_cause(http_status: Column, body: Column, env: Column) -> Column:
     is_error = F.coalesce(env["status"] == F.lit("ERROR"), F.lit(False))
     return (F.when(http_status.isNull(), F.lit("transport"))
             .when(http_status >= 400, F.lit("http_error"))
-            .when(whole_json(body).isNull() | ~has_status, F.lit("bad_body"))
+            .when(~has_status | ~whole_json(body), F.lit("bad_body"))
             .when(is_error, F.lit("error_status"))
             .when(~has_result, F.lit("bad_body"))
             .otherwise(F.lit("ok")))
 
 
-def next_page_token(ok: Column, env: Column, body: Column) -> Column:
+def next_page_token(ok: Column, env: Column) -> Column:
     """`result.paging.nextPageToken` of a successful page when it is a non-empty string."""
-    tok = env["result"]["paging"]["nextPageToken"]
-    # The envelope reads numbers as text too; only text that stands in quotes is a token.
-    quoted = F.schema_of_variant(F.try_variant_get(whole_json(body)[0], "$.result.paging.nextPageToken", "variant"))
-    return F.when(ok & (F.length(tok) > 0) & (quoted == "STRING"), tok)
+    token = F.try_variant_get(F.try_parse_json(env["result"]["paging"]), "$.nextPageToken", "variant")
+    text = F.try_variant_get(token, "$", "string")
+    return F.when(ok & (F.schema_of_variant(token) == "STRING") & (F.length(text) > 0), text)
+
+
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """`responses` with cause, ok, status and next_page_token; copies are kept."""
+    df = responses.withColumn("env", envelope(F.col("body")))
+    df = df.withColumn("cause", response_cause(F.col("http_status"), F.col("body"), F.col("env")))
+    return df.withColumn("ok", F.col("cause") == "ok").withColumns({
+        "status": F.col("env.status"), "next_page_token": next_page_token(F.col("ok"), F.col("env"))}).drop("env")
 
 
 def response_status(responses: DataFrame) -> DataFrame:
@@ -70,15 +87,8 @@ def response_status(responses: DataFrame) -> DataFrame:
     Columns: the response key, http_status, cause, ok, status,
     next_page_token, fetched_at, landed_at. Copies are kept.
     """
-    env = F.from_json("body", schemas.ENVELOPE_STATUS)
-    df = responses.select(*RESPONSE_KEY, "http_status", "body", "fetched_at", "landed_at", env.alias("env"))
-    cause = response_cause(F.col("http_status"), F.col("body"), F.col("env"))
-    df = df.withColumn("cause", cause).withColumn("ok", F.col("cause") == "ok")
-    return df.select(
-        *RESPONSE_KEY, "http_status", "cause", "ok",
-        F.col("env.status").alias("status"),
-        next_page_token(F.col("ok"), F.col("env"), F.col("body")).alias("next_page_token"),
-        "fetched_at", "landed_at")
+    return with_outcome(responses).select(*RESPONSE_KEY, "http_status", "cause", "ok", "status", "next_page_token",
+                                          "fetched_at", "landed_at")
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:

@@ -116,14 +116,23 @@ def dated_accounts(accounts_df: DataFrame, dates: list[dt.date]) -> DataFrame:
     return accounts_df.select("account_id", F.explode(arr).alias("run_date"))
 
 
+def price_runs(chosen: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """(account_id, date, api_id) for each chosen account and each of `dates`."""
+    runs = dated_accounts(chosen, dates).withColumnRenamed("run_date", "date")
+    return runs.join(chosen.select("account_id", F.col("campaign_id").alias("api_id")), "account_id")
+
+
+def credential_issues(tables: Tables, dates: list[dt.date], selector="all") -> DataFrame:
+    """Accounts that each of `dates` could not refresh for lack of a token or campaign id."""
+    return dated_accounts(acc.incomplete_credentials(tables.accounts, tables.attributes, selector), dates) \
+        .select(*RUN_KEY, F.lit("incomplete_credentials").alias("reason"),
+                F.lit(None).cast("string").alias("endpoint"), F.lit(None).cast("int").alias("seq"))
+
+
 def issues_for(tables: Tables, feeds: Feeds, dates: list[dt.date], selector="all") -> DataFrame:
     """Issues of `selector` for each of `dates`, incomplete credentials included."""
     chosen = acc.resolve_accounts(tables.accounts, tables.attributes, selector).select("account_id")
-    per_run = dated_accounts(chosen, dates)
-    inc = dated_accounts(acc.incomplete_credentials(tables.accounts, tables.attributes, selector), dates) \
-        .select(*RUN_KEY, F.lit("incomplete_credentials").alias("reason"),
-                F.lit(None).cast("string").alias("endpoint"), F.lit(None).cast("int").alias("seq"))
-    return account_issues(feeds, per_run).unionByName(inc).select(*ISSUE_COLUMNS)
+    return account_issues(feeds, dated_accounts(chosen, dates)).unionByName(credential_issues(tables, dates, selector))
 
 
 def ingest_issues(spark: SparkSession, base_dir: str, run_date="2026-11-25", selector="all") -> DataFrame:

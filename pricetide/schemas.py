@@ -41,8 +41,6 @@ REFRESH_REQUESTS = T.StructType([
 # --- API envelopes -----------------------------------------------------------
 # Only the fields the snapshot reads are declared; from_json skips the rest.
 
-_PAGING = T.StructType([T.StructField("nextPageToken", T.StringType())])
-
 
 def _envelope(result: T.StructType) -> T.StructType:
     return T.StructType([
@@ -51,10 +49,10 @@ def _envelope(result: T.StructType) -> T.StructType:
     ])
 
 
-ENVELOPE_STATUS = _envelope(T.StructType([T.StructField("paging", _PAGING)]))
+# `paging` stays JSON text, so that a token that is not text can be told apart.
+ENVELOPE_STATUS = _envelope(T.StructType([T.StructField("paging", T.StringType())]))
 
 MAPPINGS_ENVELOPE = _envelope(T.StructType([
-    T.StructField("paging", _PAGING),
     T.StructField("offerMappingEntries", T.ArrayType(T.StructType([
         T.StructField("offer", T.StructType([T.StructField("shopSku", T.StringType())])),
         T.StructField("mapping", T.StructType([T.StructField("marketSku", T.LongType())])),
@@ -64,7 +62,6 @@ MAPPINGS_ENVELOPE = _envelope(T.StructType([
 # `price` is read as a map so that `{}` (no keys) and `{"value": null}` (one
 # key) stay distinguishable; values are cast after the lookup.
 OFFERS_ENVELOPE = _envelope(T.StructType([
-    T.StructField("paging", _PAGING),
     T.StructField("offers", T.ArrayType(T.StructType([
         T.StructField("marketSku", T.LongType()),
         T.StructField("price", T.MapType(T.StringType(), T.StringType())),
@@ -93,6 +90,29 @@ TARIFFS_ENVELOPE = _envelope(T.StructType([
     ]))),
 ]))
 
+# --- parsed responses --------------------------------------------------------
+# One row per landed response with its items typed. `unknown_vat` marks a valid
+# offer whose VAT code is not a known one, also where no integer can hold it.
+
+
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+PARSED_RESPONSES = _struct(
+    account_id=T.LongType(), endpoint=T.StringType(), run_date=T.DateType(), seq=T.IntegerType(),
+    http_status=T.IntegerType(), ok=T.BooleanType(), status=T.StringType(), next_page_token=T.StringType(),
+    landed_at=T.TimestampType(),
+    entries=T.ArrayType(_struct(product_id=T.LongType(), offer_id=T.StringType())),
+    offers=T.ArrayType(_struct(product_id=T.LongType(), valid=T.BooleanType(), price=T.DoubleType(),
+                               old_price=T.DoubleType(), vat_code=T.IntegerType(), unknown_vat=T.BooleanType())),
+    suggestions=T.ArrayType(_struct(product_id=T.LongType(), items=T.ArrayType(
+        _struct(type=T.StringType(), price=T.DoubleType())))),
+    tariffs=T.ArrayType(_struct(product_id=T.LongType(), offer_id=T.StringType(), items=T.ArrayType(
+        _struct(type=T.StringType(), percent=T.DoubleType(), amount=T.DoubleType())))),
+)
+
 # --- outputs -----------------------------------------------------------------
 
 PRICE_TABLE = T.StructType([

@@ -1,16 +1,19 @@
-"""Table sinks: the price table, the issues table, JSON records and versioned tables.
-
-Writes use Spark's dynamic partition overwrite: a run replaces exactly the
-partitions it produces, so re-running the same arguments is a no-op and other
-dates or campaigns stay untouched. Output is rebalanced on the partition
-columns before writing (the adaptive REBALANCE hint splits a large campaign's
-rows over several writers and merges small ones), which keeps file counts and
-sizes even without one task per hot partition.
+"""Table sinks: partitioned tables with safe writes, and JSON records.
+
+`replace_partitions` is the one way in which a written table changes. The new
+rows are first written beside the table, then noted in its journal, and only
+then do they take the place of the partitions they touch. A job that stops
+before the note leaves the table as it was; one that stops later is completed by
+the next write (or by `finish_writes`), which finds the note and the rows. All
+other partitions keep their files.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,75 +21,146 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide import schemas
-from pricetide.session import staged
 
+PRICE_PARTS = ["date", "api_id"]
+ISSUE_PARTS = ["run_date", "scope"]
+_JOURNAL = "write string, parts array<string>, schema string, emptied array<string>, done boolean"
 
-def _dynamic(df: DataFrame, *parts: str):
-    return df.hint("rebalance", *parts).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
 
+def if_written(read, *args):
+    """`read(*args)`, or None while the table's folder does not exist."""
+    try:
+        return read(*args)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def write_price_table(snapshot: DataFrame, path: str) -> None:
-    """Replace the (date, api_id) partitions present in `snapshot`."""
-    _dynamic(snapshot.select(*schemas.PRICE_COLUMNS), "date", "api_id").parquet(path)
 
+def _scan(spark: SparkSession, path: str, schema: T.StructType, parts: list[str]) -> DataFrame:
+    """The table with its folders; an empty text in a partition column is stored as null and reads as a text again."""
+    table = spark.read.schema(schema).parquet(path).withColumn("file", F.col("_metadata.file_path")) \
+        .withColumn("file_size", F.col("_metadata.file_size"))
+    texts = [p for p in parts if schema[p].dataType == T.StringType()]
+    return table.withColumns({p: F.coalesce(p, F.lit("")) for p in texts})
 
-def write_price_date(snapshot: DataFrame, path: str, day) -> None:
-    """Replace every partition of one date with `snapshot` (rows of that date only).
 
-    Used where a date is recomputed as a whole (backfill, streaming), so that a
-    campaign whose rows disappear on recomputation loses its old partition too.
-    """
-    snapshot.where(F.col("date") == F.lit(day)).drop("date").hint("rebalance", "api_id") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("api_id") \
-        .parquet(f"{path}/date={day.isoformat()}")
+def balanced(rows: DataFrame, parts: list[str]) -> DataFrame:
+    """Rows dealt by partition: adaptive execution splits a large one over several writers and merges small ones."""
+    return rows.hint("rebalance", *parts)
 
 
-def replace_account_runs(snapshot: DataFrame, path: str, account_runs: DataFrame, days: list) -> None:
-    """Make the table hold exactly `snapshot` for the given (account_id, date) pairs of `days`.
+def _put(spark: SparkSession, path: str, write: str, schema: T.StructType, parts: list[str], emptied: list[str],
+         arrange: Callable[[DataFrame, list[str]], DataFrame] = balanced) -> None:
+    """Let the noted rows take the place of their partitions; doing it again changes nothing."""
+    rows = spark.read.schema(schema).parquet(f"{path}/_writes/{write}")
+    arrange(rows, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in parts]))
+    for folder in emptied:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
-    Rows of other accounts stay, also where they share a campaign id with one
-    of these, and an account without rows now loses those it had.
-    """
-    spark = snapshot.sparkSession
-    rows = snapshot.select(*schemas.PRICE_COLUMNS)
-    if (before := if_written(read_price_table, spark, path)) is not None:
-        others = before.where(F.col("date").isin(days)).join(account_runs, ["account_id", "date"], "left_anti")
-        rows = rows.unionByName(others.select(*schemas.PRICE_COLUMNS))
-    rows = staged(rows, "price-rows")  # the table is read above and written below
-    for day in days:
-        write_price_date(rows, path, day)
 
+def _note(spark: SparkSession, path: str, write: str, schema: T.StructType, parts: list[str], emptied: list[str],
+          done: bool) -> None:
+    spark.createDataFrame([(write, parts, schema.json(), emptied, done)], _JOURNAL).coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_writes/journal")
+
+
+def finish_writes(spark: SparkSession, path: str) -> None:
+    """Complete the writes of the table at `path` that were noted but not finished."""
+    journal = if_written(spark.read.schema(_JOURNAL).parquet, f"{path}/_writes/journal")
+    if journal is None:
+        return
+    notes = journal.groupBy("write").agg(F.max("done").alias("done"), F.first("parts").alias("parts"),
+                                         F.first("schema").alias("schema"), F.first("emptied").alias("emptied"))
+    for n in notes.where("NOT done").collect():
+        schema = T.StructType.fromJson(json.loads(n.schema))
+        _put(spark, path, n.write, schema, n.parts, n.emptied)
+        _note(spark, path, n.write, schema, n.parts, n.emptied, True)
 
-def if_written(read, *args):
-    """`read(*args)`, or None while the table's folder does not exist."""
-    try:
-        return read(*args)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+
+def replace_partitions(rows: DataFrame, path: str, schema: T.StructType, parts: list[str], touched: DataFrame,
+                       arrange: Callable[[DataFrame, list[str]], DataFrame] = balanced) -> None:
+    """Make `rows` the whole content of the partitions in `touched` (their `parts`) and of those they lie in.
+
+    `rows` may come from the table itself. Partitions that are left without
+    rows keep one empty file.
+    """
+    spark = rows.sparkSession
+    finish_writes(spark, path)
+    write = uuid.uuid4().hex
+    held = f"{path}/_writes/{write}"
+    rows.select(*schema.names).write.parquet(held)
+    filled = spark.read.schema(schema).parquet(held).select(*parts).distinct()
+    folders = _scan(spark, path, schema, parts).select(*parts, F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct()
+    emptied = folders.join(touched, parts, "left_semi").join(filled, parts, "left_anti").select("folder").distinct()
+    emptied = [unquote(r.folder) for r in emptied.collect()]
+    _note(spark, path, write, schema, parts, emptied, False)
+    _put(spark, path, write, schema, parts, emptied, arrange)
+    _note(spark, path, write, schema, parts, emptied, True)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(held)  # frees the space of the second copy
+
+
+def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], old: Column,
+                      file_bytes: int) -> None:
+    """Rewrite the partitions that `old` selects and that hold several files below half of `file_bytes` into fewer."""
+    finish_writes(spark, path)
+    table = _scan(spark, path, schema, parts).where(old)
+    files = table.select(*parts, "file", "file_size").distinct().groupBy(*parts).agg(
+        F.count_if(F.col("file_size") < file_bytes / 2).alias("small"), F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes")).where("small > 1")
+    pieces = files.select(*parts, F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files") - 1).alias("pieces"))
+    pieces = spark.createDataFrame(pieces.toArrow(), pieces.schema)  # one row per partition, fixed before the files change
+    if pieces.isEmpty():
+        return
+
+    def arrange(rows: DataFrame, parts: list[str]) -> DataFrame:
+        spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in parts]), "pieces")
+        return rows.join(F.broadcast(pieces), parts).withColumn("piece", spread).repartition(*parts, "piece") \
+            .select(*rows.columns)
+
+    replace_partitions(table.join(pieces, parts, "left_semi"), path, schema, parts, pieces.select(*parts), arrange)
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     """The price table with declared types (api_id stays text)."""
-    return spark.read.schema(schemas.PRICE_TABLE).parquet(path).select(*schemas.PRICE_COLUMNS)
+    return _scan(spark, path, schemas.PRICE_TABLE, PRICE_PARTS).select(*schemas.PRICE_COLUMNS)
+
+
+def replace_account_runs(snapshot: DataFrame, path: str, account_runs: DataFrame) -> None:
+    """Make the price table hold exactly `snapshot` for some accounts on some dates.
+
+    `account_runs` has account_id, date and api_id. Only the campaigns' own
+    partitions are written, and those in which the accounts had rows before.
+    Rows of other accounts in them stay, and an account without rows loses
+    those it had.
+    """
+    spark = snapshot.sparkSession
+    finish_writes(spark, path)
+    rows, touched = snapshot.select(*schemas.PRICE_COLUMNS), account_runs.select(*PRICE_PARTS)
+    if (before := if_written(read_price_table, spark, path)) is not None:
+        days = [r[0] for r in account_runs.select("date").distinct().collect()]
+        before, runs = before.where(F.col("date").isin(days)), account_runs.select("account_id", "date").distinct()
+        touched = touched.union(before.join(runs, ["account_id", "date"], "left_semi").select(*PRICE_PARTS)).distinct()
+        rows = rows.unionByName(before.join(touched, PRICE_PARTS, "left_semi").join(runs, ["account_id", "date"], "left_anti"))
+    replace_partitions(rows, path, schemas.PRICE_TABLE, PRICE_PARTS, touched)
 
 
-def write_issues(issues: DataFrame, path: str) -> None:
-    """Replace the (run_date, scope) partitions present in `issues`."""
-    _dynamic(issues.select(*[f.name for f in schemas.ISSUES_TABLE.fields]), "run_date", "scope").parquet(path)
+def replace_dates(snapshot: DataFrame, path: str, days: list) -> None:
+    """Make the price table hold exactly `snapshot` for all accounts on `days`."""
+    of_days = F.col("date").isin(days)
+    before = if_written(read_price_table, snapshot.sparkSession, path)
+    touched = snapshot.limit(0) if before is None else before.where(of_days)
+    replace_partitions(snapshot, path, schemas.PRICE_TABLE, PRICE_PARTS, touched.select(*PRICE_PARTS).distinct())
 
 
-def replace_issues(issues: DataFrame, path: str, day, scope: str) -> None:
-    """Replace one run's issues, also with none at all."""
-    columns = [f.name for f in schemas.ISSUES_TABLE.fields if f.name not in ("run_date", "scope")]
-    issues.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .parquet(f"{path}/run_date={day.isoformat()}/scope={scope}")
+def replace_issues(issues: DataFrame, path: str, runs: DataFrame) -> None:
+    """Make the issues table hold exactly `issues` for the run dates and scopes in `runs`, also none at all."""
+    replace_partitions(issues, path, schemas.ISSUES_TABLE, ISSUE_PARTS, runs.select(*ISSUE_PARTS))
 
 
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.ISSUES_TABLE).parquet(path)
+    return _scan(spark, path, schemas.ISSUES_TABLE, ISSUE_PARTS).select(*schemas.ISSUES_TABLE.names)
 
 
 def no_nan(c: Column) -> Column:
@@ -108,38 +182,5 @@ def sparse_json_records(snapshot: DataFrame) -> DataFrame:
 
 def write_json_lines(records: DataFrame, path: str) -> None:
     """Write `record` as JSON lines, one folder per date (dynamic overwrite)."""
-    _dynamic(records.select("record", "date"), "date").text(path)
-
-
-# --- versioned tables ----------------------------------------------------------
-# A table that is rewritten as a whole (the current-price table) is stored as
-# immutable versions plus a small log of committed versions. Readers take the
-# newest committed version; a crash before the log append leaves an unused
-# folder and the previous version in force.
-
-_VERSION_LOG = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-])
-
-
-def latest_version(spark: SparkSession, table_dir: str):
-    """(version, path) of the newest committed version, or (0, None)."""
-    try:
-        log = spark.read.schema(_VERSION_LOG).parquet(f"{table_dir}/_versions")
-        row = log.orderBy(F.col("version").desc()).first()
-    except Exception as exc:  # a table without a log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0, None
-        raise
-    return (row.version, row.path) if row else (0, None)
-
-
-def commit_version(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
-    """Write `df` as the next version of `table_dir` and record it in the log."""
-    version, _ = latest_version(spark, table_dir)
-    path = f"{table_dir}/v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(version + 1, path)], _VERSION_LOG).write.mode("append") \
-        .parquet(f"{table_dir}/_versions")
-    return path
+    balanced(records.select("record", "date"), ["date"]).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path)

@@ -7,11 +7,10 @@ micro-batch and a replayed batch rewrites the same output.
 
 * `stream_dedupe_responses`: appends each response once to a table partitioned
   by run date and endpoint, comparing a micro-batch with the partitions it touches.
-* `stream_price_snapshots` / `stream_ingest_issues`: each micro-batch is landed
-  into a table partitioned by (run_date, batch id) and the run dates it touches
-  are recomputed from everything landed so far, replacing those dates in the
-  output. Late pages therefore re-emit their run's snapshot; copies are
-  harmless because the snapshot logic ignores them.
+* `stream_price_snapshots` / `stream_ingest_issues`: each micro-batch is parsed
+  into a table of typed responses, and the account runs it brings rows for are
+  recomputed from everything landed so far. Late pages therefore re-emit the
+  snapshot of their own account and date; copies add nothing.
 * `stream_feed_health`: counts per hour of `landed_at`, over all rows and over
   the deduplicated table; repeats are their difference.
 """
@@ -26,11 +25,11 @@ from pyspark.sql import types as T
 
 from pricetide import schemas
 from pricetide.operators import accounts as acc
-from pricetide.operators.responses import RESPONSE_KEY, SNAPSHOT_ENDPOINTS, response_cause
-from pricetide.plans.snapshot import account_snapshots, issues_for
-from pricetide.session import job_dir
+from pricetide.operators.responses import RESPONSE_KEY, SNAPSHOT_ENDPOINTS, envelope, response_cause
+from pricetide.plans.snapshot import account_issues, account_snapshots, credential_issues, dated_accounts
+from pricetide.session import job_dir, staged
 from pricetide.sources import sinks
-from pricetide.sources.feeds import Feeds
+from pricetide.sources.feeds import Feeds, land_responses
 from pricetide.sources.tables import Tables, table_path
 
 LANDED_SCHEMA = T.StructType(schemas.RESPONSES.fields + [T.StructField("batch_id", T.LongType())])
@@ -92,17 +91,12 @@ def stream_dedupe_responses(spark: SparkSession, base_dir: str, out_dir: str | N
                       f"{root}/_checkpoints/dedupe")
 
 
-def _land(batch: DataFrame, batch_id: int, landed: str) -> list:
-    """Append a micro-batch to the landed table (replayable) and return the run dates it touches."""
-    rows = batch.where(F.col("endpoint").isin(*SNAPSHOT_ENDPOINTS)).withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_date", "batch_id").parquet(landed)
-    return sorted(r[0] for r in batch.select("run_date").distinct().collect())
-
-
-def _landed(spark: SparkSession, landed: str, dates: list) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("run_date").isin(dates)) \
-        .select(*[f.name for f in schemas.RESPONSES.fields])
+def _land_runs(batch: DataFrame, chosen: DataFrame, path: str) -> tuple[DataFrame, DataFrame, list]:
+    """Parse a micro-batch into the table at `path`: (that table, the chosen account runs it touches, their dates)."""
+    rows = batch.where(F.col("endpoint").isin(*SNAPSHOT_ENDPOINTS)).join(chosen, "account_id", "left_semi")
+    parsed = land_responses(rows, path)
+    runs = staged(batch.select("account_id", "run_date").distinct().join(chosen, "account_id"), "touched-runs")
+    return parsed, runs, sorted(r[0] for r in batch.select("run_date").distinct().collect())
 
 
 def stream_price_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -112,38 +106,50 @@ def stream_price_snapshots(spark: SparkSession, base_dir: str, out_dir: str | No
     t = Tables(spark, base_dir)
 
     def on_batch(batch: DataFrame, batch_id: int):
-        dates = _land(batch, batch_id, f"{root}/landed")
-        if not dates:
-            return
-        chosen = acc.resolve_accounts(t.accounts, t.attributes, "all")
-        snap = account_snapshots(Feeds(_landed(spark, f"{root}/landed", dates)), chosen).checkpoint()
-        for d in dates:
-            sinks.write_price_date(snap, f"{root}/price_table", d)
+        chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+        parsed, runs, dates = _land_runs(batch, chosen, f"{root}/parsed_responses")
+        feeds = Feeds(parsed.where(F.col("run_date").isin(dates)).join(runs, ["account_id", "run_date"], "left_semi"))
+        sinks.replace_account_runs(account_snapshots(feeds, chosen), f"{root}/price_table", runs.select(
+            "account_id", F.col("run_date").alias("date"), F.col("campaign_id").alias("api_id")))
 
     s = response_stream(spark, source or table_path(base_dir, "responses"))
     _run(s.writeStream.foreachBatch(on_batch), f"{root}/_checkpoints/prices")
     return sinks.read_price_table(spark, f"{root}/price_table")
 
 
+_ISSUES = T.StructType([f for f in schemas.ISSUES_TABLE.fields if f.name != "scope"])
+
+
 def stream_ingest_issues(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          source: str | None = None) -> DataFrame:
-    """Keep the issues table (selector 'all', partitioned by run_date) current from the stream."""
+    """Keep the issues table (selector 'all', partitioned by run_date) current from the stream.
+
+    The first rows of a run date bring the issues of all accounts, those without
+    any response included; later ones replace those of their own accounts.
+    """
     root = job_dir(spark, "stream_ingest_issues", out_dir)
     t = Tables(spark, base_dir)
+    table = f"{root}/issues"
 
     def on_batch(batch: DataFrame, batch_id: int):
-        dates = _land(batch, batch_id, f"{root}/landed")
-        if not dates:
-            return
-        issues = issues_for(t, Feeds(_landed(spark, f"{root}/landed", dates)), dates, "all").checkpoint()
-        for d in dates:
-            issues.where(F.col("run_date") == F.lit(d)).drop("run_date").write.mode("overwrite") \
-                .parquet(f"{root}/issues/run_date={d.isoformat()}")
+        chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+        parsed, runs, dates = _land_runs(batch, chosen, f"{root}/parsed_responses")
+        runs = runs.select("account_id", "run_date")
+        sinks.finish_writes(spark, table)
+        before = sinks.if_written(spark.read.schema(_ISSUES).parquet, table)
+        known = [] if before is None else [r[0] for r in before.select("run_date").distinct().collect()]
+        first = [d for d in dates if d not in known]
+        runs = runs.union(dated_accounts(chosen, first)).distinct()
+        feeds = Feeds(parsed.where(F.col("run_date").isin(dates)).join(runs, ["account_id", "run_date"], "left_semi"))
+        issues = account_issues(feeds, runs).unionByName(credential_issues(t, first))
+        if before is not None:
+            others = before.where(F.col("run_date").isin(dates)).join(runs, ["account_id", "run_date"], "left_anti")
+            issues = issues.unionByName(others)
+        sinks.replace_partitions(issues, table, _ISSUES, ["run_date"], batch.select("run_date").distinct())
 
     s = response_stream(spark, source or table_path(base_dir, "responses"))
     _run(s.writeStream.foreachBatch(on_batch), f"{root}/_checkpoints/issues")
-    schema = T.StructType([f for f in schemas.ISSUES_TABLE.fields if f.name != "scope"])
-    return spark.read.schema(schema).parquet(f"{root}/issues").select(*schemas.ISSUE_COLUMNS)
+    return spark.read.schema(_ISSUES).parquet(table).select(*schemas.ISSUE_COLUMNS)
 
 
 def _overwrite_to(path: str):
@@ -160,8 +166,7 @@ def stream_feed_health(spark: SparkSession, base_dir: str, out_dir: str | None =
     hour = F.window("landed_at", "1 hour").alias("w")
 
     s = response_stream(spark, src)
-    env = F.from_json("body", schemas.ENVELOPE_STATUS)
-    failed = response_cause(F.col("http_status"), F.col("body"), env) != "ok"
+    failed = response_cause(F.col("http_status"), F.col("body"), envelope(F.col("body"))) != "ok"
     counts = s.withColumn("failed", failed).groupBy(hour, "endpoint").agg(
         F.count(F.lit(1)).alias("landed"), F.count(F.when(F.col("failed"), 1)).alias("failed"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{root}/counts")),
