@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import accounts as acc
 from pricetide.operators import enrich
-from pricetide.plans import batches, reports, runs
+from pricetide.plans import batches, repairs, reports, runs
 from pricetide.plans import refresh as rf
 from pricetide.plans import requests as rq
 from pricetide.plans import snapshot as snap
@@ -170,6 +170,10 @@ dedupe_landed_responses = rf.dedupe_landed_responses
 parsed_responses = rf.parsed_responses
 price_table_compaction = rf.price_table_compaction
 
+restate_late_runs = repairs.restate_late_runs
+refetch_requests = repairs.refetch_requests
+scope_to_accounts = repairs.scope_to_accounts
+
 # --- request planning -----------------------------------------------------------------
 
 catalog_chunks = batches.catalog_chunks

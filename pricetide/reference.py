@@ -1,8 +1,9 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each `sql/<name>.sql` holds the final SELECT of one job; `sql/common.sql` holds
-the shared steps as common table expressions. The SQL reads views named after
-the landed tables.
+the shared steps as common table expressions. A job that needs them over other
+rows too repeats them where it says {common}. The SQL reads views named after the
+landed tables.
 """
 
 from __future__ import annotations
@@ -22,4 +23,4 @@ def reference_sql(name: str) -> str:
         common = "\n".join(ln for ln in f.read().splitlines() if not ln.startswith("--"))
     with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as f:
         tail = f.read()
-    return f"WITH {common}\n{tail}"
+    return f"WITH {common}\n{tail.replace('{common}', common)}"
