@@ -13,10 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators import accounts as acc
 from pricetide.operators import batching
 from pricetide.operators.responses import FEED_KEY, PAGED_ENDPOINTS, SNAPSHOT_ENDPOINTS, late_flag
-from pricetide.plans.snapshot import account_snapshots, dated_accounts, responses_of, run_dates
+from pricetide.plans.snapshot import account_snapshots, chosen_accounts, dated_accounts, responses_of, run_dates
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import job_dir, staged
 from pricetide.sources import sinks
@@ -31,7 +30,7 @@ VALUES = PRICE_COLUMNS[PRICE_COLUMNS.index("offer_id"):PRICE_COLUMNS.index("eque
 def scope_to_accounts(spark: SparkSession, base_dir: str, selector="all") -> DataFrame:
     """The landed responses that a refresh of `selector` works on, once each, with the campaign id of their account."""
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, selector).select("account_id", "campaign_id")
+    chosen = chosen_accounts(t, selector).select("account_id", "campaign_id")
     columns = [*FEED_KEY, "seq", "campaign_id", "http_status", "body"]
     return t.responses(endpoints=SNAPSHOT_ENDPOINTS).join(chosen, "account_id").select(*columns) \
         .dropDuplicates([*FEED_KEY, "seq"])
@@ -61,14 +60,15 @@ def restate_late_runs(spark: SparkSession, base_dir: str, out_dir: str | None =
     root = job_dir(spark, "restate_late_runs", out_dir)
     table = f"{root}/price_table"
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+    chosen = chosen_accounts(t).select("account_id", "campaign_id")
     parsed = land_responses(responses_of(t, chosen), f"{root}/parsed_responses").join(chosen, "account_id", "left_semi")
     late = late_flag(F.col("run_date"), F.col("landed_at"))
     sinks.finish_writes(spark, table)
     if sinks.if_written(sinks.read_price_table, spark, table) is None:
         sinks.replace_dates(account_snapshots(Feeds(parsed.where(~late)), chosen), table, run_dates(parsed))
 
-    affected = parsed.join(parsed.where(late).select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    late_runs = staged(parsed.where(late).select(*RUN_KEY).distinct(), "late-runs")
+    affected = staged(parsed.join(late_runs, RUN_KEY, "left_semi"), "late-responses")
     restated = staged(account_snapshots(Feeds(affected), chosen), "restated-prices")
     published = account_snapshots(Feeds(affected.where(~late)), chosen)
     changes = staged(snapshot_changes(published, restated).join(
@@ -110,9 +110,10 @@ def refetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     batch answered. Withheld runs are left out, as more pages would not help.
     """
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+    chosen = chosen_accounts(t).select("account_id", "campaign_id")
     feeds = Feeds(staged(typed_responses(responses_of(t, chosen)), "parsed-responses"))
     runs = dated_accounts(chosen, run_dates(t.responses())).join(feeds.rejected().select(*RUN_KEY), RUN_KEY, "left_anti")
+    runs = staged(runs, "runs")
     requests = [_page_requests(feeds, runs), *(_batch_requests(feeds, runs, e) for e in ("suggestions", "tariffs"))]
     return reduce(DataFrame.unionByName, requests).join(chosen, "account_id").select(
         *RUN_KEY, "endpoint", "part", "campaign_id", "page_token", "body")

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators import accounts as acc
-from pricetide.operators.responses import SNAPSHOT_ENDPOINTS
-from pricetide.plans.snapshot import issues_for, price_history, run_dates
-from pricetide.sources.feeds import Feeds
+from pricetide.plans.snapshot import account_snapshots, chosen_accounts, issues_for, responses_of, run_dates
+from pricetide.session import staged
+from pricetide.sources.feeds import Feeds, typed_responses
 from pricetide.sources.tables import Tables
 
 AD = ["account_id", "date"]
@@ -123,15 +122,15 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFra
 def tenant_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant and run date: accounts chosen, accounts with rows, products written, issues."""
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "tenant_id")
+    chosen = chosen_accounts(t)
     dates = run_dates(t.responses())
     per_run = chosen.select("account_id", "tenant_id", F.explode(F.array(*[F.lit(d) for d in dates])
                                                                 if dates else F.array().cast("array<date>"))
                             .alias("run_date"))
-    feeds = Feeds(t.responses(endpoints=SNAPSHOT_ENDPOINTS))
-    hist = price_history(spark, base_dir).groupBy("account_id", F.col("date").alias("run_date")) \
+    feeds = Feeds(staged(typed_responses(responses_of(t, chosen)), "parsed-responses"))
+    hist = account_snapshots(feeds, chosen).groupBy("account_id", F.col("date").alias("run_date")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    issues = issues_for(t, feeds, dates, "all").groupBy("account_id", "run_date").agg(F.count(F.lit(1)).alias("iss"))
+    issues = issues_for(t, feeds, chosen, dates).groupBy("account_id", "run_date").agg(F.count(F.lit(1)).alias("iss"))
     j = per_run.join(hist, ["account_id", "run_date"], "left").join(issues, ["account_id", "run_date"], "left")
     return j.groupBy("tenant_id", "run_date").agg(
         F.count(F.lit(1)).alias("chosen"), F.count("rows").alias("refreshed"),

@@ -19,6 +19,7 @@ from pricetide.operators import accounts as acc
 from pricetide.operators import enrich
 from pricetide.operators.responses import SNAPSHOT_ENDPOINTS
 from pricetide.schemas import ISSUE_COLUMNS, PRICE_COLUMNS
+from pricetide.session import staged
 from pricetide.sources.feeds import Feeds
 from pricetide.sources.tables import Tables
 
@@ -61,6 +62,15 @@ def account_snapshots(feeds: Feeds, chosen: DataFrame) -> DataFrame:
     ).select(*PRICE_COLUMNS)
 
 
+def chosen_accounts(tables: Tables, selector="all") -> DataFrame:
+    """The accounts a refresh processes, resolved once and written down.
+
+    Every feed of a snapshot joins them; each of these joins then reads a small
+    table instead of ranking the accounts again.
+    """
+    return staged(acc.resolve_accounts(tables.accounts, tables.attributes, selector), "accounts")
+
+
 def responses_of(tables: Tables, chosen: DataFrame, **filters) -> DataFrame:
     """Responses of the chosen accounts; the others are dropped before any body is parsed."""
     responses = tables.responses(endpoints=SNAPSHOT_ENDPOINTS, **filters)
@@ -70,7 +80,7 @@ def responses_of(tables: Tables, chosen: DataFrame, **filters) -> DataFrame:
 def price_snapshot(spark: SparkSession, base_dir: str, run_date="2026-11-25", selector="all") -> DataFrame:
     """Price table rows of one run date for the accounts `selector` chooses."""
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
+    chosen = chosen_accounts(t, selector)
     feeds = Feeds(responses_of(t, chosen, run_date=as_date(run_date)))
     return account_snapshots(feeds, chosen)
 
@@ -78,7 +88,7 @@ def price_snapshot(spark: SparkSession, base_dir: str, run_date="2026-11-25", se
 def price_history(spark: SparkSession, base_dir: str, selector="all") -> DataFrame:
     """Price table rows of every run date in the responses (selector 'all' by default)."""
     t = Tables(spark, base_dir)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
+    chosen = chosen_accounts(t, selector)
     feeds = Feeds(responses_of(t, chosen))
     return account_snapshots(feeds, chosen)
 
@@ -129,9 +139,8 @@ def credential_issues(tables: Tables, dates: list[dt.date], selector="all") -> D
                 F.lit(None).cast("string").alias("endpoint"), F.lit(None).cast("int").alias("seq"))
 
 
-def issues_for(tables: Tables, feeds: Feeds, dates: list[dt.date], selector="all") -> DataFrame:
-    """Issues of `selector` for each of `dates`, incomplete credentials included."""
-    chosen = acc.resolve_accounts(tables.accounts, tables.attributes, selector).select("account_id")
+def issues_for(tables: Tables, feeds: Feeds, chosen: DataFrame, dates: list[dt.date], selector="all") -> DataFrame:
+    """Issues of the accounts that `selector` chooses for each of `dates`, incomplete credentials included."""
     return account_issues(feeds, dated_accounts(chosen, dates)).unionByName(credential_issues(tables, dates, selector))
 
 
@@ -139,9 +148,9 @@ def ingest_issues(spark: SparkSession, base_dir: str, run_date="2026-11-25", sel
     """Issues of one run: failed responses, empty or invalid catalogues, unknown VAT, incomplete credentials."""
     t = Tables(spark, base_dir)
     d = as_date(run_date)
-    chosen = acc.resolve_accounts(t.accounts, t.attributes, selector)
+    chosen = chosen_accounts(t, selector)
     feeds = Feeds(responses_of(t, chosen, run_date=d))
-    return issues_for(t, feeds, [d], selector)
+    return issues_for(t, feeds, chosen, [d], selector)
 
 
 def rejected_account_runs(spark: SparkSession, base_dir: str) -> DataFrame:

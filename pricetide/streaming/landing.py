@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide import schemas
-from pricetide.operators import accounts as acc
 from pricetide.operators.responses import RESPONSE_KEY, SNAPSHOT_ENDPOINTS, envelope, response_cause
-from pricetide.plans.snapshot import account_issues, account_snapshots, credential_issues, dated_accounts
+from pricetide.plans.snapshot import (
+    account_issues, account_snapshots, chosen_accounts, credential_issues, dated_accounts,
+)
 from pricetide.session import job_dir, staged
 from pricetide.sources import sinks
 from pricetide.sources.feeds import Feeds, land_responses
@@ -106,7 +107,7 @@ def stream_price_snapshots(spark: SparkSession, base_dir: str, out_dir: str | No
     t = Tables(spark, base_dir)
 
     def on_batch(batch: DataFrame, batch_id: int):
-        chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+        chosen = chosen_accounts(t).select("account_id", "campaign_id")
         parsed, runs, dates = _land_runs(batch, chosen, f"{root}/parsed_responses")
         feeds = Feeds(parsed.where(F.col("run_date").isin(dates)).join(runs, ["account_id", "run_date"], "left_semi"))
         sinks.replace_account_runs(account_snapshots(feeds, chosen), f"{root}/price_table", runs.select(
@@ -132,7 +133,7 @@ def stream_ingest_issues(spark: SparkSession, base_dir: str, out_dir: str | None
     table = f"{root}/issues"
 
     def on_batch(batch: DataFrame, batch_id: int):
-        chosen = acc.resolve_accounts(t.accounts, t.attributes, "all").select("account_id", "campaign_id")
+        chosen = chosen_accounts(t).select("account_id", "campaign_id")
         parsed, runs, dates = _land_runs(batch, chosen, f"{root}/parsed_responses")
         runs = runs.select("account_id", "run_date")
         sinks.finish_writes(spark, table)
