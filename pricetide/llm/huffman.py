@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.columns import with_python_columns
 from pricetide.llm.sharedfiles import read_file, write_file
-from pricetide.llm.words import library_word_encoder, tokenizer_path
+from pricetide.llm.words import library_word_encoder, read_tokenizer, tokenizer_path
 from pricetide.session import job_dir, staged
 
 MAX_BITS = 18
 BLOCK = 256
+# Words whose ids a Python worker remembers, about 120 MB.
+REMEMBERED_WORDS = 600_000
 _MAGIC = b"HUFIDS01"
 
 
@@ -145,36 +147,41 @@ def file_documents(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and `ids` (little-endian 16-bit numbers) of every whole text, with `end_id` appended."""
+    """doc_id and `ids` (little-endian 16-bit numbers) of every whole text, with `end_id` appended.
+
+    Ids are counted as they are made: some rows hold what many texts have in
+    common, the ids that they use (`used`) and how often (`times`). A vocabulary
+    whose ids do not fit 16 bits is refused.
+    """
     def start():
-        encoder, end = library_word_encoder(path), np.uint16(end_id).tobytes()
-        return lambda texts: [[np.frombuffer(b, "<u4").astype("<u2").tobytes() + end
-                               for b in encoder.encode([t or "" for t in texts])]]
+        if max(read_tokenizer(path)[0]["vocab"].values()) >= 1 << 16:
+            raise ValueError("the ids of this vocabulary do not fit 16 bits")
+        encoder, end = library_word_encoder(path, REMEMBERED_WORDS), np.uint16(end_id).tobytes()
+
+        def encode(texts):
+            ids = [np.frombuffer(b, "<u4").astype("<u2").tobytes() + end for b in encoder.encode([t or "" for t in texts])]
+            counts = np.bincount(np.frombuffer(b"".join(ids), "<u2"))
+            used, rest = np.flatnonzero(counts), [None] * (len(ids) - 1)
+            return [ids, [used.astype(np.int32), *rest], [counts[used], *rest]]
+        return encode
 
-    return with_python_columns(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                               "text", "ids binary", start).select("doc_id", "ids")
+    return with_python_columns(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "text",
+                               "ids binary, used array<int>, times array<long>", start).drop("text")
 
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs in all documents; at most 65,536 sums reach the driver."""
-    def count(batches):
-        total = np.zeros(1 << 16, dtype=np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_py(), "<u2"), minlength=1 << 16)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": used.astype(np.int32), "n": total[used]})
-
-    rows = tokens.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    each = tokens.where("used IS NOT NULL").select(F.explode(F.arrays_zip("used", "times")).alias("c"))
+    rows = each.groupBy("c.used").agg(F.sum("c.times").alias("n")).toPandas()
     counts = np.zeros(1 << 16, dtype=np.int64)
-    counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
+    counts[rows["used"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
     return counts
 
 
 def write_archives(tokens: DataFrame, folder: str, file_tokens: int = 4_000_000) -> DataFrame:
     """Write documents as token archives in ascending doc_id order; returns the list of files.
 
-    `tokens` has doc_id and ids and should be a written table, as it is read
+    `tokens` comes from `tokenize` and should be a written table, as it is read
     three times. Repeated documents stay, each as a row; a null doc_id comes
     first. The list has part, file (order within the part), path and n_tokens.
     """

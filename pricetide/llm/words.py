@@ -112,7 +112,7 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def library_word_encoder(path: str) -> WordEncoder:
+def library_word_encoder(path: str, limit: int = MEMORY_WORDS) -> WordEncoder:
     """Encoder for a word-end BPE file through the tokenizers library, one per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer, pre_tokenizers
@@ -141,7 +141,7 @@ def library_word_encoder(path: str) -> WordEncoder:
         data, cuts = ids.tobytes(), [0, *cuts.tolist()]
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    return WordEncoder(special, encode_pieces)
+    return WordEncoder(special, encode_pieces, limit)
 
 
 def in_slices(texts, encode: Callable[[list[str]], list], characters: int = 2_000_000):
