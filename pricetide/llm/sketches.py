@@ -151,16 +151,24 @@ def merged(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def unsettled(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Members of bands that are not yet in one component, with root, the band's size and a random leader."""
+    """Members of bands that are not yet in one component.
+
+    Adds root, a random leader of the band, its number of members, its largest
+    component (`main`) and the number of members outside of that (`apart`).
+    """
     rooted = members.join(labels, "node")
-    bands = rooted.groupBy("band", "key").agg(
-        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("members"),
-        F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("leader")).where("x != y")
-    return rooted.join(bands.drop("x", "y"), ["band", "key"])
+    order = F.xxhash64("node", F.lit(turn))
+    parts = rooted.groupBy("band", "key", "root").agg(
+        F.count("*").alias("n"), F.min(order).alias("place"), F.min_by("node", order).alias("node"))
+    bands = parts.groupBy("band", "key").agg(
+        F.count("*").alias("parts"), F.sum("n").alias("members"), F.max("n").alias("largest"),
+        F.max_by("root", F.struct("n", "root")).alias("main"),
+        F.min_by(F.struct("node", "root"), "place").alias("leader")).where("parts > 1")
+    return rooted.join(bands.withColumn("apart", F.expr("members - largest")).drop("parts", "largest"), ["band", "key"])
 
 
 def links_within(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs of roots that the exact links between the table's shingle sets connect; a spanning set of them."""
+    """Pairs of roots that exact links connect, between the sets that ask and the others; a spanning set of them."""
     roots = table["root"].to_numpy()
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
     sizes = np.array([len(s) for s in sets], dtype=np.float32)
@@ -171,19 +179,19 @@ def links_within(table: pa.Table, percent: int) -> pa.Table:
     owner, column = owner[shared[number]], column[shared[number]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    # Nodes of the table's largest component need no comparison with each other.
-    names, inverse, members = np.unique(roots, return_inverse=True, return_counts=True)
-    asking = np.flatnonzero(inverse != np.argmax(members))
-    common = np.zeros((len(asking), len(sets)), dtype=np.float32)
-    for start in range(0, int(shared.sum()) if len(asking) else 0, 4096):
+    names, inverse = np.unique(roots, return_inverse=True)
+    asks = table["asks"].to_numpy()
+    asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+    common = np.zeros((len(asking), len(asked)), dtype=np.float32)
+    for start in range(0, int(shared.sum()) if common.size else 0, 4096):
         low, high = np.searchsorted(column, (start, start + 4096))
         holds = np.zeros((len(sets), 4096), dtype=np.float32)
         holds[owner[low:high], column[low:high] - start] = 1
-        common += holds[asking] @ holds.T
-    linked = 100 * common >= percent * (sizes[asking, None] + sizes[None, :] - common)
+        common += holds[asking] @ holds[asked].T
+    linked = 100 * common >= percent * (sizes[asking, None] + sizes[None, asked] - common)
     component, edges = inverse.copy(), []
-    for x, y in zip(*np.nonzero(linked & (inverse[asking, None] != inverse[None, :]))):
-        x = asking[x]
+    for x, y in zip(*np.nonzero(linked & (inverse[asking, None] != inverse[None, asked]))):
+        x, y = asking[x], asked[y]
         if component[x] != component[y]:
             edges.append((names[inverse[x]], names[inverse[y]]))
             component[component == component[y]] = component[x]
@@ -191,17 +199,21 @@ def links_within(table: pa.Table, percent: int) -> pa.Table:
 
 
 def compared_in_blocks(split: DataFrame, sets: DataFrame, percent: int, block: int = 256) -> DataFrame:
-    """Links (a, b) between roots from comparing all members of every band.
+    """Links (a, b) between roots from comparing the members of every band.
 
-    A band is dealt into blocks of about `block` nodes, and a task gets two
-    blocks, so no task holds a whole large band and no pair becomes a row.
+    Members of a band's largest component are linked already, so only the
+    others ask, and they ask all members. Both are dealt into blocks of about
+    `block` nodes, and a task gets one of each: no task holds a whole large
+    band, no pair becomes a row, and the largest component is copied only as
+    often as there are blocks of askers.
     """
-    blocks = F.ceil(F.col("members") / block).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = split.select("band", "key", "node", "root", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    dealt = dealt.select("band", "key", "node", "root", F.least("own", "other").alias("i"),
-                         F.greatest("own", "other").alias("j")).join(sets, "node")
+    own = lambda count: F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / block)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / block).cast("int") - 1))
+    columns = "band", "key", "node", "root"
+    asked = split.select(*columns, F.lit(False).alias("asks"), own("members").alias("j"), every("apart").alias("i"))
+    askers = split.where("root != main").select(*columns, F.lit(True).alias("asks"), own("apart").alias("i"),
+                                                every("members").alias("j"))
+    dealt = asked.unionByName(askers).join(sets, "node")
     return dealt.groupBy("band", "key", "i", "j").applyInArrow(lambda t: links_within(t, percent), "a long, b long")
 
 
