@@ -213,6 +213,11 @@ def buybox_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.buybox_gap(_history(spark, base_dir))
 
 
+def product_proceeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, date and priced product: marketplace fees and what is left after them."""
+    return reports.product_proceeds(_history(spark, base_dir))
+
+
 def sku_price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market SKU and date with several sellers: the price spread."""
     return reports.sku_price_spread(_history(spark, base_dir))

@@ -56,6 +56,20 @@ def buybox_gap(history: DataFrame) -> DataFrame:
         F.avg(gap).alias("mean_gap_pct"))
 
 
+def product_proceeds(history: DataFrame) -> DataFrame:
+    """What the seller keeps of each price after fees, at the current and at the buy-box price.
+
+    A missing fee is unknown, not zero: fees and proceeds are then null.
+    """
+    def fees(price):
+        return price * (F.col("sales_percent") + F.col("equering_cost")) / 100 + F.col("fbo_fulfillment_amount")
+
+    price, buybox = F.col("price"), F.col("recommended_price")
+    return history.where(price.isNotNull()).select(
+        *AD, "product_id", "price", "recommended_price", fees(price).alias("fees"),
+        (price - fees(price)).alias("proceeds"), (buybox - fees(buybox)).alias("buybox_proceeds"))
+
+
 def sku_price_spread(history: DataFrame) -> DataFrame:
     """Per market SKU and date listed by two or more accounts: seller count and price spread."""
     h = history.where(F.col("product_id") != 0)
