@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import accounts as acc
 from pricetide.operators import enrich
-from pricetide.plans import batches, repairs, reports, runs
+from pricetide.plans import batches, periods, repairs, reports, runs
 from pricetide.plans import refresh as rf
 from pricetide.plans import requests as rq
 from pricetide.plans import snapshot as snap
@@ -173,6 +173,8 @@ price_table_compaction = rf.price_table_compaction
 restate_late_runs = repairs.restate_late_runs
 refetch_requests = repairs.refetch_requests
 scope_to_accounts = repairs.scope_to_accounts
+gap_filled_prices = periods.gap_filled_prices
+price_validity_periods = periods.price_validity_periods
 
 # --- request planning -----------------------------------------------------------------
 
@@ -223,6 +225,11 @@ def sku_price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sku_price_spread(_history(spark, base_dir))
 
 
+def suspicious_prices(spark: SparkSession, base_dir: str, factor: float = 5, min_peers: int = 3) -> DataFrame:
+    """Prices far from what the other sellers of the product ask that day, as a mistyped price is."""
+    return reports.suspicious_prices(_history(spark, base_dir), factor, min_peers)
+
+
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose price, old price or VAT changed since their previous snapshot."""
     return reports.price_changes(_history(spark, base_dir))

@@ -78,7 +78,12 @@ def restate_late_runs(spark: SparkSession, base_dir: str, out_dir: str | None =
     return changes.select(*ROW_KEY, "change", *VALUES, "api_id")
 
 
-def _page_requests(feeds: Feeds, runs: DataFrame) -> DataFrame:
+def repairable_runs(feeds: Feeds, runs: DataFrame) -> DataFrame:
+    """`runs` without the withheld ones, which more responses would not help."""
+    return staged(runs.join(feeds.rejected().select(*RUN_KEY), RUN_KEY, "left_anti"), "runs")
+
+
+def page_requests(feeds: Feeds, runs: DataFrame) -> DataFrame:
     """A request per run and paged feed whose last counted page names a next one, or that has no counted page."""
     wanted = runs.withColumn("endpoint", F.explode(F.array(*map(F.lit, PAGED_ENDPOINTS))))
     bounds = feeds.bounds.select(*FEED_KEY, "bound", (F.col("last_page") + 1).alias("whole"))
@@ -89,12 +94,17 @@ def _page_requests(feeds: Feeds, runs: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("body"))
 
 
-def _batch_requests(feeds: Feeds, runs: DataFrame, endpoint: str) -> DataFrame:
-    """Requests for the catalogue products that no successful batch of `endpoint` answered, where one failed or none landed."""
+def unanswered_products(feeds: Feeds, runs: DataFrame, endpoint: str) -> DataFrame:
+    """The catalogue products that no successful batch of `endpoint` answered, in runs where one failed or none landed."""
     landed = feeds.status.where(F.col("endpoint") == endpoint).groupBy(*RUN_KEY).agg(F.min("ok").alias("whole"))
     open_runs = runs.join(landed.where("whole"), RUN_KEY, "left_anti")
     answered = counted_lists(feeds.typed, endpoint).select(*RUN_KEY, F.explode("items.product_id").alias("product_id")).distinct()
-    missing = feeds.catalog().join(open_runs, RUN_KEY, "left_semi").join(answered, [*RUN_KEY, "product_id"], "left_anti")
+    return feeds.catalog().join(open_runs, RUN_KEY, "left_semi").join(answered, [*RUN_KEY, "product_id"], "left_anti")
+
+
+def _batch_requests(feeds: Feeds, runs: DataFrame, endpoint: str) -> DataFrame:
+    """Requests for the products that `endpoint` still owes."""
+    missing = unanswered_products(feeds, runs, endpoint)
     suggestions = endpoint == "suggestions"
     chunked = batching.chunks(missing, batching.SUGGESTION_BATCH if suggestions else batching.TARIFF_BATCH)
     bodies = batching.suggestion_bodies(chunked) if suggestions else batching.tariff_bodies(chunked)
@@ -112,8 +122,7 @@ def refetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     chosen = chosen_accounts(t).select("account_id", "campaign_id")
     feeds = Feeds(staged(typed_responses(responses_of(t, chosen)), "parsed-responses"))
-    runs = dated_accounts(chosen, run_dates(t.responses())).join(feeds.rejected().select(*RUN_KEY), RUN_KEY, "left_anti")
-    runs = staged(runs, "runs")
-    requests = [_page_requests(feeds, runs), *(_batch_requests(feeds, runs, e) for e in ("suggestions", "tariffs"))]
+    runs = repairable_runs(feeds, dated_accounts(chosen, run_dates(t.responses())))
+    requests = [page_requests(feeds, runs), *(_batch_requests(feeds, runs, e) for e in ("suggestions", "tariffs"))]
     return reduce(DataFrame.unionByName, requests).join(chosen, "account_id").select(
         *RUN_KEY, "endpoint", "part", "campaign_id", "page_token", "body")

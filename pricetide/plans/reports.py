@@ -79,6 +79,33 @@ def sku_price_spread(history: DataFrame) -> DataFrame:
     return g.where(F.col("sellers") >= 2)
 
 
+def suspicious_prices(history: DataFrame, factor: float = 5, min_peers: int = 3) -> DataFrame:
+    """Prices more than `factor` times above or below the median of the other sellers' prices that day.
+
+    A row's own price does not count. Leaving one price out moves the median by
+    one place at most, so three prices from the middle of each product's day
+    give the median for every row. They are found by counting equal prices first,
+    which keeps a product that everybody sells from becoming one long list.
+    """
+    key = ["product_id", "date"]
+    rows = staged(history.where("price IS NOT NULL AND product_id <> 0").select(*AD, "product_id", "offer_id", "price"), "prices")
+    sellers = rows.groupBy(*key).agg(F.count("*").alias("sellers")).where(F.col("sellers") > max(min_peers, 1))
+    equal = rows.groupBy(*key, "price").agg(F.count("*").alias("n"))
+    equal = equal.withColumn("up_to", F.sum("n").over(Window.partitionBy(*key).orderBy("price"))).join(sellers, key)
+    middle = F.floor(F.col("sellers") / 2)
+    prices = [F.min(F.when(F.col("up_to") >= middle + i, F.col("price"))).alias(f"middle_{i}") for i in range(3)]
+    judged = rows.join(equal.groupBy(*key, "sellers").agg(*prices), key)
+
+    def of_others(i):
+        return F.when(F.col("price") <= F.col(f"middle_{i}"), F.col(f"middle_{i + 1}")).otherwise(F.col(f"middle_{i}"))
+
+    median = F.when(F.col("sellers") % 2 == 0, of_others(0)).otherwise((of_others(0) + of_others(1)) / 2)
+    judged = judged.select(*AD, "product_id", "offer_id", "price", (F.col("sellers") - 1).alias("peers"), median.alias("peer_median"))
+    direction = F.when(F.col("price") > factor * F.col("peer_median"), "high") \
+        .when(F.col("price") * factor < F.col("peer_median"), "low")
+    return judged.withColumn("direction", direction).where("direction IS NOT NULL")
+
+
 def price_changes(history: DataFrame) -> DataFrame:
     """Products whose price, old price or VAT differ from their previous snapshot date."""
     w = Window.partitionBy("account_id", "product_id").orderBy("date")

@@ -73,12 +73,12 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once as Parquet under the shared folder and read back.
+def staged(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """`df` written once as Parquet under the shared folder, in partitions by `parts`, and read back.
 
     Cuts the lineage: a lost executor costs a read of the files, not the work
     that led to them.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
