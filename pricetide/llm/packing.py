@@ -4,9 +4,9 @@ Pieces of equal length are interchangeable, so the plan is made from the number
 of pieces of every length, which does not grow with the data. The large lengths
 are cut into groups of equal cardinality and rounded up to their group's
 longest; the few sizes left allow the best mix of sequence layouts to be found
-by linear programming. Actual lengths then take the rounded places, and best
-fit puts the small pieces, and the few that whole layouts left over, into the
-space that remains. Spark numbers the pieces of each length and looks up their
+by linear programming. Actual lengths then take the rounded places, the last one
+of a sequence with the room that rounding left, and best fit puts the small
+pieces, and those that whole layouts left over, into the space that remains. Spark numbers the pieces of each length and looks up their
 places in the plan.
 """
 
@@ -72,28 +72,35 @@ class _Plan:
         self.next_rank[length] += each * many
         self.left[length] -= each * many
 
-    def layouts(self, layouts: np.ndarray, times: np.ndarray, shares: list[dict]) -> None:
-        """Fill whole layouts with actual lengths; `shares` says how many pieces of a length are in a group."""
-        queues = [[[n, c] for n, c in share.items()] for share in shares]
-        for layout, often in zip(layouts.T, times):
-            needed = [(g, int(k)) for g, k in enumerate(layout) if k]
-            often = min([int(often + 1e-6), *(sum(c for _, c in queues[g]) // k for g, k in needed)])
+    def longest(self, limit: int, shortest: int, taken: dict[int, int]) -> int:
+        """The longest length up to `limit` of which a piece is left besides those `taken`; 0 if there is none."""
+        return next((n for n in range(limit, shortest - 1, -1) if self.left[n] > taken.get(n, 0)), 0)
+
+    def layouts(self, layouts: list[list[int]], times: list[int], shortest: int) -> None:
+        """Fill whole layouts with actual lengths of at least `shortest`.
+
+        Every rounded size takes the longest piece that it has room for. The
+        last one of a sequence may use all the room that rounding left before it.
+        """
+        for sizes, often in zip(layouts, times):
             while often > 0:
-                # As many sequences at once as the front run of every group allows, else one of mixed runs.
-                many = min([often, *(queues[g][0][1] // k for g, k in needed)])
-                place, first, step = 0, self.sequences, max(1, many)
-                for g, k in needed:
-                    while k:
-                        length, count = queues[g][0]
-                        take = k if many else min(k, count)
-                        self.put(length, take, first, step, place)
-                        place, k = place + take * length, k - take
-                        queues[g][0][1] -= take * step
-                        if not queues[g][0][1]:
-                            queues[g].pop(0)
-                self.sequences += step
-                often -= step
-                self.open[self.capacity - place].append((first, step))
+                taken, room = {}, self.capacity
+                for i, size in enumerate(sizes):
+                    length = self.longest(size if i < len(sizes) - 1 else min(room, self.capacity - 1), shortest, taken)
+                    if not length:
+                        break
+                    taken[length] = taken.get(length, 0) + 1
+                    room -= length
+                if sum(taken.values()) < len(sizes):
+                    break
+                many = min([often, *(int(self.left[n]) // k for n, k in taken.items())])  # as many alike as there are pieces for
+                place = 0
+                for length, each in taken.items():
+                    self.put(length, each, self.sequences, many, place)
+                    place += length * each
+                self.open[room].append((self.sequences, many))
+                self.sequences += many
+                often -= many
 
     def best_fit(self) -> None:
         """Put all pieces that are left, longest first, where the least space stays free."""
@@ -119,44 +126,37 @@ class _Plan:
                         self.open[free].append((first + gone, many - gone))
 
 
-def packing_plan(counts: np.ndarray, capacity: int, groupings=(16, 48), small: int = 8):
+def grouped_sizes(counts: np.ndarray, shortest: int, groups: int) -> dict[int, int]:
+    """Pieces of every rounded size: lengths from `shortest` on, in groups of equal cardinality, count as their group's longest."""
+    lengths = np.arange(len(counts) - 2, shortest - 1, -1)
+    up_to = np.cumsum(counts[lengths])
+    total = int(up_to[-1]) if len(lengths) else 0
+    sizes: dict[int, int] = {}
+    for first in range(0, total, max(1, -(-total // groups))):
+        size = int(lengths[np.searchsorted(up_to, first, side="right")])
+        sizes[size] = sizes.get(size, 0) + min(-(-total // groups), total - first)
+    return sizes
+
+
+def packing_plan(counts: np.ndarray, capacity: int, groupings=(12, 16, 24), small: int = 3, planned: float = 0.95):
     """(number of sequences, runs) for `counts[n]` pieces of every length n up to `capacity`.
 
     A run places pieces `low` to `high` of one length: `each` side by side from
     token `place`, in consecutive sequences. Lengths of at least
-    capacity / `small` are grouped. Best fit alone is tried too, as it can win
-    where there are few pieces; the plan with the fewest sequences is returned.
+    capacity / `small` are grouped. The best layouts of the rounded sizes are
+    used for the share `planned`; best fit puts the other pieces. Of the plans
+    for several numbers of groups, the one with the fewest sequences is returned.
     """
-    plans = []
-    lengths = [n for n in range(capacity - 1, capacity // small - 1, -1) if counts[n]]
-    total = int(sum(counts[n] for n in lengths))
-    for wanted_groups in groupings:
-        if total < 4 * wanted_groups:
-            continue
-        size, shares, filled = -(-total // wanted_groups), [{}], 0
-        for n in lengths:
-            count = int(counts[n])
-            while count:
-                if filled == size:
-                    shares.append({})
-                    filled = 0
-                take = min(count, size - filled)
-                shares[-1][n] = take
-                filled, count = filled + take, count - take
-        merged: dict[int, dict[int, int]] = {}
-        for share in shares:  # groups with the same longest piece are one size
-            into = merged.setdefault(max(share), {})
-            for n, c in share.items():
-                into[n] = into.get(n, 0) + c
-        sizes = np.array(list(merged))
-        plan = _Plan(counts, capacity)
-        plan.layouts(*best_layouts(sizes, np.array([sum(s.values()) for s in merged.values()], dtype=float),
-                                       capacity), list(merged.values()))
+    plans, shortest = [], max(1, capacity // small)
+    for groups in groupings:
+        plan, sizes = _Plan(counts, capacity), grouped_sizes(counts, shortest, groups)
+        if sizes:
+            layouts, times = best_layouts(np.array(list(sizes)), np.array(list(sizes.values()), dtype=float), capacity)
+            plan.layouts([[n for n, k in zip(sizes, layout) for _ in range(k)] for layout in layouts.T],
+                         [int(planned * t + 1e-6) for t in times], shortest)
         plan.best_fit()
         plans.append(plan)
-    plain = _Plan(counts, capacity)
-    plain.best_fit()
-    best = min([*plans, plain], key=lambda p: p.sequences)
+    best = min(plans, key=lambda p: p.sequences)
     return best.sequences, best.runs
 
 

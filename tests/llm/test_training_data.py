@@ -75,6 +75,16 @@ def test_packing_plan_places_every_piece_once(lengths):
     assert sequences <= 1.25 * sum(lengths) / 10 + 1
 
 
+def test_grouped_plan_wastes_next_to_nothing():
+    counts = np.bincount(np.random.default_rng(3).integers(1, 2049, 20_000), minlength=2049)
+    sizes = packing.grouped_sizes(counts, 682, 12)
+    assert len(sizes) == 12 and sum(sizes.values()) == counts[682:2048].sum()
+    plan = packing._Plan(counts, 2048)
+    plan.best_fit()
+    sequences = packing.packing_plan(counts, 2048)[0]
+    assert sequences <= plan.sequences * 1.001 and sequences <= 1.02 * (counts @ np.arange(2049)) / 2048
+
+
 def test_packed_texts_have_no_gaps(docs):
     rows = packing.pack_texts(docs, capacity=64).orderBy("sequence_id", "offset").collect()
     ends = {}
