@@ -108,8 +108,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, hidden: int = 24, steps: in
     width = x.shape[1]
     layers = [random.normal(size=(width, hidden)) * np.sqrt(2 / width), np.zeros(hidden),
               random.normal(size=(hidden, 1)) * 0.1, np.zeros(1)]
-    if not len(y) or y[~left_out].min() == y[~left_out].max():
-        # One class only: its smoothed share is all there is to learn.
+    if len(np.unique(y[~left_out])) < 2:
+        # One class or none: its smoothed share is all there is to learn.
         share = (y.sum() + 1) / (len(y) + 2)
         layers[2][:], layers[3][:] = 0, np.log(share / (1 - share))
         return Model(context, np.zeros(width), np.ones(width), layers, 1.0)

@@ -70,13 +70,36 @@ _LATIN_PIECES = re.compile(f"[{_LATIN_LETTERS}]+|{_CONTRACTIONS}|[{_LATIN_DIGITS
                            f"|[^{_LATIN_LETTERS}{_LATIN_DIGITS}{_LATIN_SPACE}]+")
 
 
+@functools.lru_cache(maxsize=1)
+def _unassigned() -> re.Pattern:
+    """Finds characters that this Python's Unicode tables do not know, and all beyond U+FFFF."""
+    unknown = [chr(c) for c in range(0x10000) if unicodedata.category(chr(c)) == "Cn"]
+    return re.compile("[" + "".join(map(re.escape, unknown)) + "\U00010000-\U0010ffff]")
+
+
+@functools.lru_cache(maxsize=1)
+def _library_pieces() -> Callable[[str], list[str]]:
+    """The same steps as `word_pieces` by the tokenizers library, which has Unicode tables of its own."""
+    from tokenizers import Regex, normalizers, pre_tokenizers
+
+    normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    split = pre_tokenizers.Split(Regex(_PIECES.pattern), "removed", invert=True)
+    return lambda text: [piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(text))]
+
+
 def word_pieces(text: str) -> list[str]:
-    """Normalise (composed form, lower case) and split a text as a word-end vocabulary does."""
+    """Normalise (composed form, lower case) and split a text as a word-end vocabulary does.
+
+    Texts with characters newer than this Python are left to the tokenizers
+    library, as Unicode versions differ in what they call a letter.
+    """
     if text.isascii():
         return _LATIN_PIECES.findall(text.lower())
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
+        if _unassigned().search(text) and any(unicodedata.category(c) == "Cn" for c in set(text)):
+            return _library_pieces()(text)
         # Letter by letter: lower() on a whole text would treat a final sigma differently.
         text = unicodedata.normalize("NFC", text)
         text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricetide.llm import huffman, language, merges, neighbours, notices, packing, quality, rules, sketches, warc
-from pricetide.llm.words import tokenizer_path
+from pricetide.llm.words import library_word_encoder, tokenizer_path
 
 # Invented texts: rare characters, white space runs, special token strings, one long text.
 TEXTS = [None, "", "  ", "One two  three.\n\nFour", "don't STOP <|endoftext|>x", "é à ß İ Σ 日本語 ́x", "a\tb\x0bc\x1cd",
@@ -39,6 +39,20 @@ def test_merges_equal_the_library(docs):
     assert merges.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_letters_newer_than_python_encode_as_in_the_library():
+    path, tokenizer = tokenizer_path("word_bpe_49k.json"), library("word_bpe_49k.json")
+    texts = [wrap % chr(c) for c in (0x558, 0x88F, 0xC5C, 0x1C89, 0xA7DC, 0x10D50, 0x1F600) for wrap in ("a%sb", "a. %s", "%s1 Ab")]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for encoder in (merges.merge_encoder(path), library_word_encoder(path)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
+@pytest.mark.parametrize("marks", [[], [1], [0], [1, 1], [1, 0]])
+def test_quality_of_hardly_any_labels(marks):
+    model = quality.fit([quality.terms_of("a few words")] * len(marks), np.array(marks))
+    assert 0 < model.scores([quality.terms_of("other words")])[0] < 1
+
+
 def test_huffman_codes_round_trip():
     ids = np.random.default_rng(0).geometric(0.01, 10_001) % 3000
     lengths = huffman.code_lengths(np.bincount(ids, minlength=3000), max_bits=12)
