@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import accounts as acc
 from pricetide.operators import enrich
-from pricetide.plans import batches, periods, repairs, reports, runs
+from pricetide.plans import batches, offboarding, periods, repairs, reports, runs
 from pricetide.plans import refresh as rf
 from pricetide.plans import requests as rq
 from pricetide.plans import snapshot as snap
@@ -173,6 +173,7 @@ price_table_compaction = rf.price_table_compaction
 restate_late_runs = repairs.restate_late_runs
 refetch_requests = repairs.refetch_requests
 scope_to_accounts = repairs.scope_to_accounts
+offboard_tenant = offboarding.offboard_tenant
 gap_filled_prices = periods.gap_filled_prices
 price_validity_periods = periods.price_validity_periods
 
